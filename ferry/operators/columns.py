@@ -41,7 +41,7 @@ def map_schema(df: DataFrame, mappings: Iterable[Sequence[str]], strict: bool =
             continue
         value = F.col(f"`{actual}`")
         if df.schema[actual].dataType.simpleString() != dst_type:
-            value = F.try_cast(value, dst_type) if dst_type != "string" else value.cast("string")
+            value = value.try_cast(dst_type) if dst_type != "string" else value.cast("string")
         exprs.append(value.alias(dst))
     if missing and strict:
         raise MissingColumnsError(missing)
@@ -91,5 +91,5 @@ def conform(df: DataFrame, columns: Sequence[tuple[str, str]],
         elif df.schema[actual].dataType.simpleString() == dtype:
             out.append(F.col(f"`{actual}`").alias(name))
         else:
-            out.append(F.try_cast(F.col(f"`{actual}`"), dtype).alias(name))
+            out.append(F.col(f"`{actual}`").try_cast(dtype).alias(name))
     return df.select(*out)
