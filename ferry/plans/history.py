@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ferry.functions.sketches import approx_distinct
 from ferry.functions.text import is_missing, strip_spaces
 from ferry.functions.timestamps import parse_iso_millis_z
 from ferry.functions.validity import is_valid_iso_timestamp
@@ -164,11 +165,11 @@ def file_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_counts(_raw(spark, tables_dir))
 
 
-def approx_keys_per_file(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per file, a HyperLogLog++ estimate of distinct trimmed keys (one pass, no shuffle of keys)."""
+def approx_keys_per_file(raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per file, an HLL-sketch estimate of distinct trimmed keys (one pass, no shuffle of keys)."""
     key = trimmed_key()
     return raw.groupBy("file_name").agg(
-        F.approx_count_distinct(F.when(~is_missing(key), key), rsd).cast("double").alias("n_keys_approx"))
+        approx_distinct(F.when(~is_missing(key), key), lg_k).alias("n_keys_approx"))
 
 
 def approx_distinct_keys_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
