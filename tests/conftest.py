@@ -1,3 +1,4 @@
+import datetime
 import os
 import tempfile
 
@@ -54,6 +55,8 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "to_pydatetime"):
         value = value.to_pydatetime()
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        value = datetime.datetime(value.year, value.month, value.day)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
         value = value.replace(tzinfo=None)
     if isinstance(value, float) and value.is_integer():
