@@ -14,9 +14,6 @@ from ferry.functions.text import col
 
 # The layer's timestamp text: four-digit year, three fraction digits, literal Z.
 ISO_MILLIS_Z_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
-# Spark pattern for that text; XXX reads the trailing Z as offset zero, so the
-# instant does not depend on the session time zone.
-ISO_MILLIS_Z_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 # Spark pattern that renders an instant in the layer form (UTC session).
 ISO_MILLIS_Z_RENDER = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 # The target database's datetime text.
@@ -26,9 +23,14 @@ DATE_PATTERN = "yyyy-MM-dd"
 
 
 def parse_iso_millis_z(c: str | Column) -> Column:
-    """Timestamp of ``yyyy-MM-ddTHH:mm:ss.SSSZ`` text read as UTC; any other text gives NULL."""
+    """Timestamp of ``yyyy-MM-ddTHH:mm:ss.SSSZ`` text read as UTC; any other text gives NULL.
+
+    Once the shape is checked, Spark's own text-to-timestamp cast reads the value (the
+    trailing Z as UTC, so the session time zone plays no part) and yields NULL for an
+    impossible date or time such as February 30 or hour 24.
+    """
     c = col(c)
-    return F.when(c.rlike(ISO_MILLIS_Z_SHAPE), F.try_to_timestamp(c, F.lit(ISO_MILLIS_Z_PATTERN)))
+    return F.when(c.rlike(ISO_MILLIS_Z_SHAPE), c.try_cast("timestamp"))
 
 
 def iso_to_datetime_text(c: str | Column) -> Column:
@@ -45,8 +47,7 @@ def iso_to_datetime_text(c: str | Column) -> Column:
 def parse_datetime_text(c: str | Column) -> Column:
     """Timestamp (UTC) of ``yyyy-MM-dd HH:mm:ss`` text; other text gives NULL."""
     c = col(c)
-    return F.when(c.rlike(DATETIME_SHAPE),
-                  F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+    return F.when(c.rlike(DATETIME_SHAPE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def format_datetime(ts: str | Column) -> Column:

@@ -16,13 +16,13 @@ def is_valid_int64(c: str | Column) -> Column:
     """Optional sign and digits fitting 64 bits, surrounding spaces or tabs allowed. NULL stays NULL."""
     c = col(c)
     digits = F.btrim(c, F.lit(" \t"))
-    return c.rlike(INT_SHAPE) & digits.try_cast("bigint").isNotNull()
+    return F.when(c.isNotNull(), c.rlike(INT_SHAPE) & digits.try_cast("bigint").isNotNull())
 
 
 def is_valid_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` naming a real calendar date. NULL stays NULL."""
     c = col(c)
-    return c.rlike(DATE_SHAPE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+    return F.when(c.isNotNull(), c.rlike(DATE_SHAPE) & c.try_cast("date").isNotNull())
 
 
 def is_valid_iso_timestamp(c: str | Column) -> Column:

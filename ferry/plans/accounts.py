@@ -38,11 +38,14 @@ def resolve_account_identities(spark: SparkSession, tables_dir: str) -> DataFram
     return phone_components(read_table(spark, tables_dir, "user_source"))
 
 
-def shingles(name: F.Column, width: int = 3) -> F.Column:
-    """Distinct substrings of ``width`` code points; empty for shorter names."""
+def shingle_rows(names: DataFrame, name: str, keys: list[str], width: int = 3) -> DataFrame:
+    """One row per (keys, distinct shingle) of the ``name`` column; names shorter than ``width`` give none.
+
+    Built with a generator rather than an array lambda, so the step stays in generated code.
+    """
     n = F.char_length(name)
-    starts = F.when(n >= width, F.sequence(F.lit(1), n - (width - 1))).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(name, i, width)))
+    starts = names.filter(n >= width).select(*keys, name, F.explode(F.sequence(F.lit(1), n - (width - 1))).alias("i"))
+    return starts.select(*keys, F.expr(f"substring({name}, i, {width})").alias("tok")).distinct()
 
 
 def near_duplicate_names(source: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -54,17 +57,15 @@ def near_duplicate_names(source: DataFrame, threshold: float = 0.8) -> DataFrame
     same city (and with compatible sizes) are compared. The final Jaccard is exact.
     """
     norm = F.regexp_replace(F.lower(strip_spaces("username")), r"[0-9]", "")
-    named = (source.filter(F.col("city").isNotNull())
-             .select("id", "city", shingles(norm, 3).alias("sh"))
-             .filter(F.size("sh") > 0))
-    tokens = named.select("id", "city", F.explode("sh").alias("tok"))
+    base = source.filter(F.col("city").isNotNull()).select("id", "city", norm.alias("norm"))
+    tokens = shingle_rows(base, "norm", ["id", "city"])
     freq = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(freq, "tok").groupBy("id", "city").agg(
-        F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("ordered"))
+    sets = tokens.join(freq, "tok").groupBy("id", "city").agg(
+        F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("ordered"),
+        F.collect_list("tok").alias("sh"))
     size = F.size("ordered")
     prefix_len = size - F.ceil(F.lit(threshold) * size).cast("int") + 1
-    prefixed = ranked.select("id", "city", size.alias("n"),
-                             F.explode(F.slice("ordered", 1, prefix_len)).alias("p"))
+    prefixed = sets.select("id", "city", size.alias("n"), F.explode(F.slice("ordered", 1, prefix_len)).alias("p"))
     prefixed = prefixed.select("id", "city", "n", F.col("p.tok").alias("tok"))
     a, b = prefixed.alias("a"), prefixed.alias("b")
     cand = (a.join(b, (F.col("a.city") == F.col("b.city")) & (F.col("a.tok") == F.col("b.tok")) &
@@ -72,7 +73,6 @@ def near_duplicate_names(source: DataFrame, threshold: float = 0.8) -> DataFrame
                    (F.col("a.n") >= F.lit(threshold) * F.col("b.n")) &
                    (F.col("b.n") >= F.lit(threshold) * F.col("a.n")))
             .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")).distinct())
-    sets = named.select("id", "sh")
     sa = sets.select(F.col("id").alias("id_a"), F.col("sh").alias("sa"))
     sb = sets.select(F.col("id").alias("id_b"), F.col("sh").alias("sb"))
     scored = cand.join(sa, "id_a").join(sb, "id_b").withColumn(
