@@ -22,9 +22,13 @@ def utc(text: str) -> dt.datetime:
 
 
 def instant(value: dt.datetime) -> Column:
-    """A timestamp literal for an aware datetime (independent of the session time zone)."""
-    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
-    return F.timestamp_micros(F.lit(micros))
+    """A timestamp literal for an aware datetime (independent of the session time zone).
+
+    A plain literal, so comparisons with it are pushed into parquet and JDBC scans.
+    """
+    if value.tzinfo is None:
+        raise ValueError("instants must carry a time zone")
+    return F.lit(value.astimezone(dt.timezone.utc))
 
 
 def fill_defaults(df: DataFrame, declared: Sequence[tuple[str, str, str | None]], now: dt.datetime) -> DataFrame:
