@@ -62,3 +62,13 @@ def render_iso_millis_z(ts: str | Column) -> Column:
 
 def render_date(d: str | Column) -> Column:
     return F.date_format(col(d), DATE_PATTERN)
+
+
+def parse_timestamp(c: str | Column, pattern: str) -> Column:
+    """Timestamp of text in a Spark datetime ``pattern`` (session time zone); unparseable text gives NULL."""
+    return F.try_to_timestamp(col(c), F.lit(pattern))
+
+
+def format_timestamp(ts: str | Column, pattern: str) -> Column:
+    """Render a timestamp with a Spark datetime ``pattern`` in the session time zone."""
+    return F.date_format(col(ts), pattern)
