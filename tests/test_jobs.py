@@ -58,6 +58,13 @@ def test_sequence_equals_the_direct_migration_and_reports_counts(spark):
     assert report.counts["extracted"] >= report.counts["load_read"] >= report.counts["load_deduplicated"] == len(got)
 
 
+def test_sequence_with_parallel_layers_gives_the_same_rows(spark):
+    folder = tables_dir("sf0.001")
+    table = deliveries.run_sequence_from_source(spark, folder, single_file=False)
+    got = sorted(map(tuple, jobs.target_as_loaded(spark, table).collect()), key=str)
+    assert got == sorted(map(tuple, migrate.migrate_source_users(spark, folder).collect()), key=str)
+
+
 def test_sequence_stops_at_the_failing_stage_and_notifies_once(spark):
     folder = tables_dir("sf0.001")
     table, root = _target(spark, "t_fail")
