@@ -174,3 +174,31 @@ def approx_keys_per_file(raw: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def approx_distinct_keys_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_keys_per_file(_raw(spark, tables_dir))
+
+
+def delivery_days(raw: DataFrame) -> DataFrame:
+    """Per UTC calendar day from the first to the last landing: files, re-sent files, rows, keys.
+
+    Days without any delivery appear with zeros, so a missed delivery is visible before a
+    load. The calendar comes from the landing range (it grows with time, not with rows).
+    """
+    key = trimmed_key()
+    rows = raw.select(F.to_date("landed_at").alias("landing_day"), "file_name", key.alias("key"))
+    per_day = rows.groupBy("landing_day").agg(
+        F.count_distinct("file_name").alias("n_files"),
+        F.count_distinct(F.when(F.col("file_name").endswith("_resend.csv"), F.col("file_name"))).alias("n_resent"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.when(~is_missing("key"), F.col("key"))).alias("n_keys"))
+    span = rows.agg(F.min("landing_day").alias("lo"), F.max("landing_day").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("landing_day"))
+    zero = F.lit(0).cast("bigint")
+    return calendar.join(per_day, "landing_day", "left").select(
+        "landing_day",
+        F.coalesce(F.col("n_files").cast("bigint"), zero).alias("n_files"),
+        F.coalesce(F.col("n_resent").cast("bigint"), zero).alias("n_resent_files"),
+        F.coalesce(F.col("n_rows").cast("bigint"), zero).alias("n_rows"),
+        F.coalesce(F.col("n_keys").cast("bigint"), zero).alias("n_keys"))
+
+
+def delivery_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery_days(_raw(spark, tables_dir))

@@ -115,6 +115,20 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str], recursive: boo
     return first
 
 
+class HeaderMismatchError(ValueError):
+    """Delivered files list their columns in another order than expected."""
+
+
+def csv_scan_checked(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
+                     recursive: bool = False, null_marker: str = NULL_MARKER) -> DataFrame:
+    """``csv_scan`` after checking every file's header; raises naming (up to 20) mismatched files."""
+    checked = header_matches(spark, paths, columns, recursive)
+    bad = [r["file_name"] for r in checked.filter(~F.col("header_matches")).select("file_name").take(20)]
+    if bad:
+        raise HeaderMismatchError(f"header differs from {', '.join(columns)} in: {', '.join(sorted(bad))}")
+    return csv_scan(spark, paths, columns, recursive, null_marker)
+
+
 def header_matches(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
                    recursive: bool = False) -> DataFrame:
     """(file_name, header_matches): whether each file's header lists ``columns`` in order."""

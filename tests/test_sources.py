@@ -34,6 +34,9 @@ def test_header_order_mismatch_is_refused(spark, scratch):
         delimited.csv_scan(spark, paths, columns=["id", "a", "b"]).collect()
     matches = {r.header_matches for r in delimited.header_matches(spark, paths, ["id", "a", "b"]).collect()}
     assert matches == {True, False}
+    with pytest.raises(delimited.HeaderMismatchError):
+        delimited.csv_scan_checked(spark, paths, ["id", "a", "b"])
+    assert delimited.csv_scan_checked(spark, paths[0], ["id", "a", "b"]).count() == len(ODD)
 
 
 def test_named_delivery_is_one_file_replacing_the_last(spark, scratch):
