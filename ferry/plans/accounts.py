@@ -34,6 +34,7 @@ def phone_components(source: DataFrame) -> DataFrame:
 
 
 def resolve_account_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source account with the smallest id of its shared-phone component."""
     use_utc(spark)
     return phone_components(read_table(spark, tables_dir, "user_source"))
 
@@ -82,5 +83,6 @@ def near_duplicate_names(source: DataFrame, threshold: float = 0.8) -> DataFrame
 
 
 def fuzzy_duplicate_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of same-city accounts whose usernames are near copies, with their Jaccard similarity."""
     use_utc(spark)
     return near_duplicate_names(read_table(spark, tables_dir, "user_source"))

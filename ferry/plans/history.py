@@ -47,6 +47,7 @@ def key_collisions(raw: DataFrame) -> DataFrame:
 
 
 def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed raw keys that arrive under two or more spellings, with spelling and row counts."""
     return key_collisions(_raw(spark, tables_dir))
 
 
@@ -61,6 +62,7 @@ def email_clashes(migrated: DataFrame) -> DataFrame:
 
 
 def case_insensitive_email_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails of migrated rows that clash once trimmed and lower-cased."""
     return email_clashes(mig.migrate_users(spark, tables_dir))
 
 
@@ -84,6 +86,7 @@ def late_versions(raw: DataFrame) -> DataFrame:
 
 
 def late_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw versions that landed after a newer version of the same key had landed."""
     return late_versions(_raw(spark, tables_dir))
 
 
@@ -103,6 +106,7 @@ def version_history(raw: DataFrame) -> DataFrame:
 
 
 def version_history_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trimmed key: rows, distinct versions, files and first/last valid version time."""
     return version_history(_raw(spark, tables_dir))
 
 
@@ -122,6 +126,7 @@ def changed_columns(raw: DataFrame) -> DataFrame:
 
 
 def changed_columns_per_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key and distinct version, the attribute columns changed from the previous version."""
     return changed_columns(_raw(spark, tables_dir))
 
 
@@ -144,6 +149,7 @@ def resent_rows(raw: DataFrame) -> DataFrame:
 
 
 def resend_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: rows, rows already delivered earlier, and whether all were."""
     return resent_rows(_raw(spark, tables_dir))
 
 
@@ -162,6 +168,7 @@ def delivery_counts(raw: DataFrame) -> DataFrame:
 
 
 def file_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: landing time, rows, keys, rows lacking key or name, bad created_at."""
     return delivery_counts(_raw(spark, tables_dir))
 
 
@@ -173,6 +180,7 @@ def approx_keys_per_file(raw: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def approx_distinct_keys_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, a sketch estimate of its distinct trimmed keys."""
     return approx_keys_per_file(_raw(spark, tables_dir))
 
 
@@ -201,4 +209,5 @@ def delivery_days(raw: DataFrame) -> DataFrame:
 
 
 def delivery_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day: files, re-sent files, rows and keys, zeros on days without deliveries."""
     return delivery_days(_raw(spark, tables_dir))

@@ -113,4 +113,5 @@ def migrate_v1_source(spark: SparkSession, tables_dir: str, strict: bool = False
 
 
 def migrate_v1_source_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target rows from the older source shape; created_at is NULL throughout."""
     return migrate_v1_source(spark, tables_dir, strict=False)

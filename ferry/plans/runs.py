@@ -23,6 +23,7 @@ def open_windows(runs: DataFrame) -> DataFrame:
 
 
 def restart_failed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract windows still without a successful run, with attempts and last status."""
     use_utc(spark)
     return open_windows(read_table(spark, tables_dir, "extract_runs"))
 
@@ -44,5 +45,6 @@ def deliveries(runs: DataFrame, source: DataFrame, column: str = "last_modified"
 
 
 def incremental_extract_by_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The source rows each successful extract run delivers."""
     use_utc(spark)
     return deliveries(read_table(spark, tables_dir, "extract_runs"), read_table(spark, tables_dir, "user_source"))

@@ -128,6 +128,7 @@ def stage_counts(raw: DataFrame) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows after read, exact dedup, required-field filter and keyed dedup of the raw layer."""
     return stage_counts(_raw(spark, tables_dir))
 
 

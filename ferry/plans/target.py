@@ -42,6 +42,7 @@ def orphan_keys(target: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def target_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target ids that match no source id."""
     return orphan_keys(target_rows(spark, tables_dir), read_table(spark, tables_dir, "user_source"))
 
 
@@ -71,6 +72,7 @@ def change_set(cleaned: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def source_target_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, op) inserts, deletes and updates from the target to the cleaned source."""
     return change_set(mig.migrate_source_users(spark, tables_dir), target_rows(spark, tables_dir))
 
 
@@ -91,6 +93,7 @@ def reconcile(cleaned: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def reconcile_source_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key counts and per-column mismatches between the cleaned source and the target."""
     return reconcile(mig.migrate_source_users(spark, tables_dir), target_rows(spark, tables_dir))
 
 
@@ -105,6 +108,7 @@ def apply_change_requests(target: DataFrame, changes: DataFrame, now: dt.datetim
 
 
 def update_target_with_audit(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The target after applying the latest change request per key."""
     return apply_change_requests(target_rows(spark, tables_dir), read_table(spark, tables_dir, "user_changes"), now)
 
 
@@ -115,6 +119,7 @@ def merge_candidates(target: DataFrame, candidates: DataFrame, now: dt.datetime)
 
 
 def upsert_staged_into_target(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The target after merging the load's candidates from the standardized layer."""
     return merge_candidates(target_rows(spark, tables_dir), load_staged(spark, tables_dir), now)
 
 
@@ -127,6 +132,7 @@ def append_new(target: DataFrame, candidates: DataFrame, now: dt.datetime) -> Da
 
 
 def append_new_users(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The target plus the load's candidates whose id it lacks."""
     return append_new(target_rows(spark, tables_dir), load_staged(spark, tables_dir), now)
 
 
@@ -139,6 +145,7 @@ def incremental_migrate(source: DataFrame, target: DataFrame, since: dt.datetime
 
 def incremental_migrate_window(spark: SparkSession, tables_dir: str, since: dt.datetime = WINDOW_SINCE,
                                until: dt.datetime = WINDOW_UNTIL, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The target after merging the cleaned source rows changed in the window."""
     use_utc(spark)
     return incremental_migrate(read_table(spark, tables_dir, "user_source"), target_rows(spark, tables_dir),
                                since, until, now)
@@ -166,4 +173,5 @@ def reload_checks(candidates: DataFrame, limits: list[tuple[str, int]]) -> DataF
 
 
 def validate_before_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checks a reload must pass, with violation counts, for the load's candidates."""
     return reload_checks(load_staged(spark, tables_dir), target_varchar_limits(spark, tables_dir))
