@@ -52,10 +52,14 @@ def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def email_clashes(migrated: DataFrame) -> DataFrame:
-    """Emails equal after trimming spaces and lower-casing, held by two or more ids."""
+    """Emails equal after trimming spaces and lower-casing, held by two or more ids.
+
+    Migrated rows are one per id, so the ids per email are a plain count; only the
+    spellings need a distinct count.
+    """
     norm = F.lower(strip_spaces("Email"))
     rows = migrated.filter(F.col("Email").isNotNull()).select("id", "Email", norm.alias("email_normalized"))
-    out = rows.groupBy("email_normalized").agg(F.count_distinct("id").alias("n_ids"),
+    out = rows.groupBy("email_normalized").agg(F.count(F.lit(1)).alias("n_ids"),
                                                F.count_distinct("Email").alias("n_spellings"))
     return out.filter(F.col("n_ids") >= 2).select(
         "email_normalized", F.col("n_ids").cast("bigint"), F.col("n_spellings").cast("bigint"))

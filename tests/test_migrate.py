@@ -23,11 +23,27 @@ def test_migrate_users_on_odd_rows(spark):
     assert_same_rows(m.migrate_users(spark, folder), duck(reference_sql.load("ferry.plans", "migrate_users"), folder))
 
 
-def test_migrate_plans_one_shuffle(spark):
-    plan = m.migrate_users(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+def test_migrate_plans_one_shuffle_after_a_partial_per_key_limit(spark):
+    df = m.migrate_users(spark, tables_dir("sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
-    assert "WindowGroupLimit" in plan
-    assert "PythonUDF" not in plan
+    below_shuffle = plan[plan.index("Exchange"):]
+    assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    read_schema = plan[plan.index("ReadSchema: struct<"):].split(">")[0]
+    assert "file_name" not in read_schema and "last_login" not in read_schema
+
+
+def test_key_holding_a_third_of_rows_keeps_one_survivor(spark):
+    # Made-up rows: one key carries a third of all versions.
+    cols = ", ".join(f"{c} string" for c in ["id", "username", "email", "age", "city", "country", "created_date",
+                                             "status", "phone", "last_login", "created_at", "last_modified"])
+    rows = [("100" if i % 3 == 0 else f"k{i}", f"u{i}", None, None, None, None, None, None, None, None, None,
+             f"2024-01-01T00:00:{i % 60:02d}.{i % 1000:03d}Z") for i in range(3000)]
+    out = m.migrate(spark.createDataFrame(rows, cols).repartition(8))
+    hot = out.filter(F.col("id") == "100").collect()
+    assert len(hot) == 1 and hot[0]["user_name"] == "u2997"
+    assert out.count() == 1 + 2000
 
 
 def test_survivor_does_not_depend_on_partitioning(spark):
