@@ -102,7 +102,9 @@ def file_headers(spark: SparkSession, paths: str | Sequence[str], recursive: boo
     """(file_name, header): the first line of every delimited file, read in parallel.
 
     Lines are read as text with their split offset; the header is the first line of the
-    split starting at offset 0, which the reader yields first within its task.
+    split starting at offset 0, which the reader yields first within its task. This report
+    reads the files once; a load that only needs to refuse a reordered header should use
+    ``csv_scan`` with ``columns``, which checks every header as part of the read itself.
     """
     reader = spark.read.format("text")
     if recursive:
