@@ -99,3 +99,22 @@ def test_typed_source_keeps_every_created_at(spark):
     assert out.count() == expected
     nulls_src = src.filter(F.btrim("username", F.lit(" ")) != "").filter(F.col("created_at").isNull()).count()
     assert out.filter(F.col("created_at").isNull()).count() == nulls_src
+
+
+def test_rows_differing_only_in_dropped_columns_collapse(spark):
+    cols = ", ".join(f"{c} string" for c in ["id", "username", "email", "age", "city", "country", "created_date",
+                                             "status", "phone", "last_login", "created_at", "last_modified"])
+    base = ["7", "a", "e", "1", "c", "k"]
+    rows = [(*base, "2024-01-01", "ACTIVE", None, "2024-01-01T00:00:00.000Z", None, None),
+            (*base, "2023-12-31", "ACTIVE", None, None, None, None)]
+    assert m.standardize(spark.createDataFrame(rows, cols)).count() == 1
+
+
+def test_window_excludes_since_and_includes_until(spark):
+    import datetime as dt
+    from ferry.plans.steps import extract_window
+    utc = dt.timezone.utc
+    since, until = dt.datetime(2024, 6, 1, tzinfo=utc), dt.datetime(2024, 7, 1, tzinfo=utc)
+    stamps = [since, since + dt.timedelta(microseconds=1), until, until + dt.timedelta(microseconds=1), None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(stamps)], "id int, last_modified timestamp")
+    assert sorted(r.id for r in extract_window(df, since, until).collect()) == [1, 2]
