@@ -86,6 +86,8 @@ def test_quality_rules_pass_and_fail(spark):
     assert all(r.passed for r in quality.evaluate(ok, [quality.IsComplete("id"), quality.IsUnique("id")]).collect())
     with pytest.raises(quality.QualityError):
         quality.evaluate(df, rules, raise_on_failure=True)
+    empty = {r.rule: r.passed for r in quality.evaluate(df.limit(0), rules).collect()}
+    assert set(empty) == {r.name for r in rules}
 
 
 def test_row_outcomes_list_failed_rules_in_order(spark):
