@@ -14,7 +14,9 @@ def build_session(app_name: str = "ferry", master: str | None = None,
     """Create (or reuse) a session with the settings the jobs assume.
 
     All timestamps are read and rendered in UTC; adaptive execution is on so that
-    shuffle partitions coalesce and skewed join partitions are split at run time.
+    shuffle partitions coalesce and skewed join partitions are split at run time; stream
+    state lives in RocksDB (on local disk, checkpointed), so per-key and dedup state can
+    exceed executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,8 @@ def build_session(app_name: str = "ferry", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf or {})
     for key, value in settings.items():
