@@ -81,7 +81,9 @@ def csv_sink_named(df: DataFrame, folder: str, file_name: str, null_marker: str
 
     Rows are gathered by a shuffle into one writer (upstream work stays parallel), staged in
     a fresh folder of this run, and moved into place only if exactly one part was written.
-    An empty input gives a header-only file. Returns the file's path.
+    An empty input gives a header-only file. The move replaces an earlier file of that name
+    in one rename; the only folder removed is this run's own staging folder. Returns the
+    file's path.
     """
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
@@ -90,10 +92,12 @@ def csv_sink_named(df: DataFrame, folder: str, file_name: str, null_marker: str
     parts = [p for p in fs.list_files(spark, staging) if p.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
         raise DeliveryError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(spark, target):
-        fs.delete(spark, target)
-    if not fs.rename(spark, parts[0], target):
-        raise DeliveryError(f"could not move {parts[0]} to {target}")
+    try:
+        fs.replace(spark, parts[0], target)
+    except Exception as exc:
+        raise DeliveryError(f"could not move {parts[0]} to {target}: {exc}") from exc
+    if not fs.exists(spark, target):
+        raise DeliveryError(f"{target} missing after the move")
     fs.delete(spark, staging, recursive=True)
     return target
 

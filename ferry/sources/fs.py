@@ -27,6 +27,19 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` in one rename that replaces an existing ``dst`` (no separate delete)."""
+    jvm = spark.sparkContext._jvm
+    gateway = spark.sparkContext._gateway
+    target = jvm.org.apache.hadoop.fs.Path(dst)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(),
+                                                                   spark.sparkContext._jsc.hadoopConfiguration())
+    rename_option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    context.rename(jvm.org.apache.hadoop.fs.Path(src), target, options)
+
+
 def mkdirs(spark: SparkSession, folder: str) -> None:
     fs, p = _fs(spark, folder)
     fs.mkdirs(p)
