@@ -121,3 +121,15 @@ def test_catalog_table_defaults_and_replace(spark, scratch):
     catalog.replace_rows(spark.createDataFrame([(3, "c", None)], "id bigint, name string, created_at timestamp"), table)
     assert [r.id for r in spark.table(table).collect()] == [3]
     spark.sql("DROP DATABASE ferry_test_db CASCADE")
+
+
+def test_day_partitioned_text_layer_reads_back_one_day(spark, scratch):
+    ts = [dt.datetime(2024, 1, 1, 23, 59), dt.datetime(2024, 1, 2, 0, 0), dt.datetime(2024, 1, 2, 5, 0)]
+    df = spark.createDataFrame([(str(i), ODD[i], t) for i, t in enumerate(ts)], "id string, a string, landed_at timestamp")
+    layer = columnar.with_day(df, "landed_at", "landing_day").drop("landed_at")
+    delimited.csv_sink(layer, f"{scratch}/days", ["landing_day"])
+    schema = delimited.text_schema(["id", "a"]).add("landing_day", "date")
+    back = spark.read.options(**delimited.read_options()).schema(schema).csv(f"{scratch}/days")
+    one = back.filter(F.col("landing_day") == F.lit(dt.date(2024, 1, 2)))
+    assert sorted((r.id, r.a) for r in one.collect()) == [("1", ODD[1]), ("2", ODD[2])]
+    assert back.count() == 3
