@@ -4,8 +4,8 @@
     python -m ferry ferry.plans.history:file_delivery_counts /data/users /data/out/counts --format csv
 
 The job is any function ``(spark, tables_dir) -> DataFrame``; its result is written in
-parallel as parquet (default) or headed delimited files. Exit status 1 reports a failed
-stage by name.
+parallel as parquet (default) or headed delimited files. Exit status 1 reports a failure,
+naming the stage when a job stage failed.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     except StageError as err:
         print(f"failed in stage '{err.stage}': {err.__cause__}", file=sys.stderr)
         return 1
+    except Exception as exc:
+        print(f"failed: {exc}", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -10,3 +10,7 @@ def test_cli_writes_the_job_rows(spark, scratch):
     from ferry.sources.delimited import csv_scan
     back = csv_scan(spark, out)
     assert back.count() == spark.read.parquet(f"{tables_dir('sf0.001')}/user_raw.parquet").select("file_name").distinct().count()
+
+
+def test_cli_reports_a_failure_with_status_one(spark, scratch):
+    assert main(["ferry.plans.migrate:migrate_users", f"{scratch}/no_tables_here", f"{scratch}/out"]) == 1
