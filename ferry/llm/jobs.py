@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import bpe, simhash, toxicity
+from ferry.llm import bpe, chat, licenses, simhash, toxicity, urls
 from ferry.sources.tables import read_table
 
 
@@ -49,3 +49,45 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and the smallest id among its near-duplicates."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), width=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and of its trained replies, read back from the examples."""
+    formatted = chat.format_turns(turns)
+    whole = formatted.select("conv_id", chat.joined(F.col("turns")).alias("formatted"))
+    whole = whole.withColumn("read", chat.read_turns(F.col("formatted")))
+    spoken = F.array_join(F.transform("read", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    replies = chat.reply_examples(formatted).groupBy(F.col("conv_id").alias("of")).agg(
+        F.array_sort(F.collect_list(F.struct("reply_at", "target"))).alias("replies"))
+    trained = chat.unescape(F.array_join("replies.target", ""))
+    both = whole.join(replies, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    both = both.withColumn("trained", F.coalesce(trained, F.lit("")))
+    return both.select("conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+                       F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+#: Hosts and paths that the page filter allows or blocks.
+URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge(read_table(spark, tables_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License labels of every document, with the places of the plain license phrases."""
+    found = licenses.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("detections", lambda d: d.phrase)
+    marks = F.transform(F.filter("detections", lambda d: d.phrase | d.kept), lambda d: d.label)
+    surest = F.coalesce(F.array_max(F.transform("detections", lambda d: d.priority + 1)), F.lit(0))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda d: d.start)).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda d: d.start)).alias("last_word"),
+        listed(F.transform(phrases, lambda d: d.label)).alias("base_labels"), listed(marks).alias("labels"),
+        F.least(surest / 8, F.lit(1.0)).alias("score"))
