@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import bpe, chat, licenses, simhash, toxicity, urls
+from ferry.llm import bpe, chat, licenses, repeats, simhash, toxicity, urls
 from ferry.sources.tables import read_table
 
 
@@ -91,3 +91,12 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(F.transform(phrases, lambda d: d.start)).alias("last_word"),
         listed(F.transform(phrases, lambda d: d.label)).alias("base_labels"), listed(marks).alias("labels"),
         F.least(surest / 8, F.lit(1.0)).alias("score"))
+
+
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses to earlier ones that hold the same 50 bytes, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"), length=50)
+    return found.select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start), F.lit(0)).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,7 +9,8 @@ suppressed.
 
 from __future__ import annotations
 
-import string
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,62 +19,60 @@ from ferry.llm.arrow import named, without
 
 #: Label, keyword, name as a pattern over words, and versions ("" for none) of each license family.
 FAMILIES = (
-    ("agpl", "affero", "(gnu )?affero general public licen[sc]e", ("", "3")),
-    ("apache", "apache", "apache( software)?( foundation)?( licen[sc]e)?", ("", "1 0", "1 1", "2 0")),
-    ("artistic", "artistic", "artistic licen[sc]e", ("", "1 0", "2 0")),
-    ("boost", "boost", "boost software licen[sc]e", ("", "1 0")),
-    ("bsd", "bsd", "bsd( style)?( licen[sc]e)?", ("", "2 clause", "3 clause", "4 clause")),
+    ("agpl", "affero", "(gnu )?affero general public", ("", "3")),
+    ("apache", "apache", "apache( software)?( foundation)?", ("", "1 0", "1 1", "2 0")),
+    ("artistic", "artistic", "artistic", ("", "1 0", "2 0")),
+    ("boost", "boost", "boost( software)?", ("", "1 0")),
+    ("bsd", "bsd", "bsd( style)?", ("", "2 clause", "3 clause", "4 clause")),
     ("cc-by", "attribution", "(creative commons )?attribution", ("", "2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc", "noncommercial", "(creative commons )?attribution noncommercial", ("", "3 0", "4 0")),
     ("cc-by-sa", "sharealike", "(creative commons )?attribution sharealike", ("", "3 0", "4 0")),
     ("cc0", "cc0", "cc0", ("", "1 0")),
     ("cddl", "cddl", "cddl", ("", "1 0", "1 1")),
-    ("epl", "eclipse", "eclipse public licen[sc]e", ("", "1 0", "2 0")),
-    ("eupl", "european", "european union public licen[sc]e", ("", "1 1", "1 2")),
-    ("gfdl", "documentation", "(gnu )?free documentation licen[sc]e", ("", "1 2", "1 3")),
+    ("epl", "eclipse", "eclipse public", ("", "1 0", "2 0")),
+    ("eupl", "european", "european union public", ("", "1 1", "1 2")),
+    ("gfdl", "documentation", "(gnu )?free documentation", ("", "1 2", "1 3")),
     ("gpl", "gpl", "(gnu )?gpl", ("", "1", "2", "3")),
-    ("gpl", "general", "(gnu )?general public licen[sc]e", ("", "1", "2", "3")),
-    ("isc", "isc", "isc licen[sc]e", ("",)),
-    ("lgpl", "lesser", "(gnu )?lesser general public licen[sc]e", ("", "2 1", "3")),
+    ("gpl", "general", "(gnu )?general public", ("", "1", "2", "3")),
+    ("isc", "isc", "isc", ("",)),
+    ("lgpl", "lesser", "(gnu )?lesser general public", ("", "2 1", "3")),
     ("lgpl", "lgpl", "(gnu )?lgpl", ("", "2 1", "3")),
-    ("mit", "mit", "mit( x11)?( licen[sc]e)?", ("",)),
-    ("mpl", "mozilla", "mozilla public licen[sc]e", ("", "1 1", "2 0")),
-    ("ofl", "font", "(sil )?open font licen[sc]e", ("", "1 1")),
-    ("openssl", "openssl", "openssl licen[sc]e", ("",)),
-    ("php", "php", "php licen[sc]e", ("", "3 0", "3 01")),
-    ("psf", "python", "python software foundation licen[sc]e", ("", "2")),
-    ("public-domain", "domain", "public domain", ("",)),
-    ("unlicense", "unlicense", "(the )?unlicense", ("",)),
+    ("mit", "mit", "mit( x11)?", ("",)),
+    ("mpl", "mozilla", "mozilla public", ("", "1 1", "2 0")),
+    ("ofl", "font", "(sil )?open font", ("", "1 1")),
+    ("openssl", "openssl", "openssl", ("",)),
+    ("php", "php", "php", ("", "3 0", "3 01")),
+    ("psf", "python", "python( software foundation)?", ("", "2")),
     ("wtfpl", "wtfpl", "wtfpl", ("", "2")),
-    ("zlib", "zlib", "zlib( libpng)?( licen[sc]e)?", ("",)),
+    ("zlib", "zlib", "zlib( libpng)?", ("",)),
 )
-#: How a license is referred to, with the priority of each form; {} is its name and version.
+#: How a license is referred to, with the priority of each form: {0} is its name, {1} its version.
 FORMS = (
-    (3, "(spdx )?licen[sc]e identifier {}"),
-    (3, "(is |are |be )?(licensed|released|distributed|published|available) under (the |a )?(terms of the )?{}"),
-    (3, "(subject to|governed by|covered by|under) the (terms of the )?{}"),
-    (2, "licen[sc]e {}"),
-    (1, "{}"),
+    (3, "(spdx )?licen[sc]e identifier {0}{1}"),
+    (3, "(is |are |be )?licen[sc]ed under (the |a )?(terms of the )?{0}( licen[sc]e)?{1}"),
+    (3, "(released|distributed|published|available|governed|covered) (under|by) (the |a )?(terms of the )?{0} licen[sc]e{1}"),
+    (2, "licen[sc]e {0}{1}"),
+    (1, "{0} licen[sc]e{1}"),
 )
 #: Phrases reported wherever they stand, with their labels.
 PHRASES = (("cc-by", "cc", "cc by"), ("gpl", "general", "general public license"), ("reserved", "reserved", "all rights reserved"))
-#: One of these words, or a part of a word, stands in every text that a signature can match.
-GATE = "licen|cc|reserved|public|under |" + "|".join(sorted({k for _, k, _, _ in FAMILIES}))
+#: Every text that a rule can match holds one of these.
+GATE = (" licen", " cc by ", " rights reserved ")
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def signatures() -> list[tuple[str, str, str, int, bool]]:
     """(label, keyword, pattern, priority, whether it is a phrase) of every rule, most specific first.
 
-    Versions raise a rule's priority above the same form without one.
+    A version raises a rule's priority above the same form without one.
     """
     rules = [(label, keyword, f" {phrase}(?= )", 0, True) for label, keyword, phrase in PHRASES]
     for priority, form in FORMS:
         for label, keyword, name, versions in FAMILIES:
             for version in versions:
-                full = f"{name}( version| v)? v?{version}( or( any)? later( version)?)?" if version else name
+                tail = f"( version| v)? v?{version}( or( any)? later( version)?)?" if version else ""
                 labelled = f"{label}-{version.replace(' clause', '-clause').replace(' ', '.')}" if version else label
-                rules.append((labelled, keyword, f" {form.format(full)}(?= )", 2 * priority + bool(version), False))
+                rules.append((labelled, keyword, f" {form.format(name, tail)}(?= )", 2 * priority + bool(version), False))
     return sorted(rules, key=lambda r: -r[3])
 
 
@@ -103,19 +102,19 @@ def places(words: F.Column, rule: F.Column) -> F.Column:
 def scan(df: DataFrame, text: str = "text") -> DataFrame:
     """Every row of ``df`` with ``n_words`` and the license ``detections`` in its text.
 
-    A-Z count as a-z; words are runs of letters, digits and characters outside ASCII. Detections
+    Letter case does not count; words are runs of letters, digits and characters outside ASCII. Detections
     have a ``label``, whether a plain ``phrase`` was found, the ``priority``, ``start`` and ``end`` in words, and
     ``kept``: false where another detection suppresses it. Null and empty texts have no words.
     """
     base = without(df, ["n_words", "detections", "words_"])
-    lowered = F.translate(F.coalesce(named(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.lower(F.coalesce(named(text), F.lit("")))
     words = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), NOT_WORD, " ")
     rules = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("keyword"), F.lit(c).alias("pattern"),
                                F.lit(d).alias("priority"), F.lit(e).alias("phrase")) for a, b, c, d, e in signatures()])
     spelled = F.col("words_")
     likely = F.filter(rules, lambda r: F.contains(spelled, r.keyword))
     found = F.flatten(F.transform(likely, lambda r: places(spelled, r)))
-    found = F.when(spelled.rlike(GATE), found)
+    found = F.when(reduce(or_, [F.contains(spelled, F.lit(g)) for g in GATE]), found)
 
     def suppressed(d):
         return F.exists("found_", lambda e: (e.start <= d.start) & (e.end >= d.end) & (
