@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import bpe, chat, licenses, repeats, simhash, toxicity, urls
+from ferry.llm import benchmarks, bpe, chat, embeddings, language_model, licenses, repeats, simhash, toxicity, urls
 from ferry.sources.tables import read_table
 
 
@@ -100,3 +100,24 @@ def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
         F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start), F.lit(0)).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A row for each benchmark item that a document holds, with the passage that shows it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = benchmarks.find_items(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's near-duplicates by cosine: their number, and the smallest id they reach."""
+    found = embeddings.near_duplicates(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), similarity=0.95)
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability under word counts and under the neural model."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", held_out(F.col("doc_id"), 7, 2))
+    return language_model.score(docs, ~F.col("held_out"), key="doc_id").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

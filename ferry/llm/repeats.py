@@ -34,7 +34,16 @@ STRETCH = 4096
 SLICES = 256
 SEEN_BITS = 26
 MARK_BITS = 20
-PIECE = "shard int, docs binary, sums binary, starts binary, counts binary, text binary"
+#: Stretches sent to a shard: how many, where they stand, and their texts, both compressed.
+PIECE = "shard int, n int, places binary, text binary"
+
+
+def pack(data: bytes) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True)
 
 
 def string_signatures(data: np.ndarray, length: int) -> np.ndarray:
@@ -140,23 +149,25 @@ def cut_pieces(docs: DataFrame, key: str, text: str, length: int, shards: int) -
             ids = batch.column(key).to_numpy(zero_copy_only=False).astype(np.int64)
             sums = batch.column("checksum").to_numpy().astype(np.int64)
             begins = ends - np.array([len(t) for t in texts], np.int64)
-            rows = []
+            found = []
             for number, start, count, signature in stretches(data, ends, length):
                 at = signature >> np.uint64(64 - 8 - MARK_BITS)
-                hit = np.flatnonzero(marks[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1)
+                hit = marks[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 shard = (signature[hit] & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                hit, shard = hit[order], shard[order]
-                edges = np.flatnonzero(np.diff(shard, prepend=-1, append=-1)) if len(hit) else []
-                for a, b in zip(edges, edges[1:]):
-                    own = hit[a:b]
-                    places = zip(start[own].tolist(), (start[own] + count[own] + length - 1).tolist())
-                    rows.append((int(shard[a]), ids[number[own]].tobytes(), sums[number[own]].tobytes(),
-                                 (start[own] - begins[number[own]]).tobytes(), count[own].astype(np.int32).tobytes(),
-                                 b"".join([whole[x:y] for x, y in places])))
-            kinds = [pa.int32(), *[pa.binary()] * 5]
+                found.append((shard.astype(np.int64), number[hit], start[hit], count[hit]))
+            shard, number, start, count = map(np.concatenate, zip(*found)) if found else [np.array([], np.int64)] * 4
+            order = np.argsort(shard, kind="stable")
+            edges = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1)).tolist() if len(order) else []
+            rows = []
+            for a, b in zip(edges, edges[1:]):
+                own = order[a:b]
+                places = zip(start[own].tolist(), (start[own] + count[own] + length - 1).tolist())
+                meta = np.stack([ids[number[own]], sums[number[own]], start[own] - begins[number[own]], count[own]])
+                rows.append((int(shard[own[0]]), b - a, pack(meta.tobytes()),
+                             pack(b"".join([whole[x:y] for x, y in places]))))
+            kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                             names=["shard", "docs", "sums", "starts", "counts", "text"])
+                                             names=["shard", "n", "places", "text"])
 
     known = docs.filter(named(key).isNotNull()).select(key, text, F.crc32(F.coalesce(named(text), F.lit(""))).alias("checksum"))
     return known.mapInArrow(cut, PIECE)
@@ -164,9 +175,9 @@ def cut_pieces(docs: DataFrame, key: str, text: str, length: int, shards: int) -
 
 def removable(rows: list[dict], length: int) -> list[np.ndarray]:
     """(document, checksum, start, strings) of the runs in one shard that an earlier document holds."""
-    docs, sums, starts = (np.concatenate([np.frombuffer(r[c], np.int64) for r in rows]) for c in ("docs", "sums", "starts"))
-    counts = np.concatenate([np.frombuffer(r["counts"], np.int32) for r in rows]).astype(np.int64)
-    text = b"".join(r["text"] for r in rows)
+    places = [np.frombuffer(unpack(r["places"], 32 * r["n"]), np.int64).reshape(4, -1) for r in rows]
+    text = b"".join(unpack(r["text"], int(p[3].sum()) + len(p[3]) * (length - 1)) for r, p in zip(rows, places))
+    docs, sums, starts, counts = np.concatenate(places, axis=1)
     ends = np.cumsum(counts + length - 1).tolist()
     known: dict[bytes, int] = {}
     piece = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends], ends)])
@@ -222,13 +233,15 @@ def removable_runs(pieces: DataFrame, length: int) -> DataFrame:
     return placed.mapInArrow(search, "doc long, checksum long, start long, strings long")
 
 
-def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text",
+                   as_text: bool = False) -> DataFrame:
     """Every row of ``df`` with the ``kept`` bytes of its text and the removed ``spans``.
 
     A byte of the UTF-8 text goes if a string of ``length`` bytes that covers it also starts in a document
     with a smaller ``key``, an integer; strings are judged on the texts as given. ``spans`` are the ``start``
     and ``end`` of each removed run in bytes. Null texts count as empty ones. Rows with a null key
-    stay whole and do not count as earlier documents. Rows that repeat a key are one document, so
+    stay whole and do not count as earlier documents. With ``as_text``, ``kept`` is a string instead, without
+    characters that were cut in part. Rows that repeat a key are one document, so
     they lose nothing to each other.
     """
     prepare(df)
@@ -252,8 +265,10 @@ def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: s
                 edges = [0, *(x for s in merged for x in (s["start"], s["end"])), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append(merged)
-            return [pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
+            if as_text:
+                kept = [k.decode("utf-8", "ignore") for k in kept]
+            return [pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
         return step
 
-    schema = T.StructType.fromDDL("kept binary, spans array<struct<start: bigint, end: bigint>>")
+    schema = T.StructType.fromDDL(f"kept {'string' if as_text else 'binary'}, spans array<struct<start: bigint, end: bigint>>")
     return add_columns(marked, start, schema.fields).drop("places_")

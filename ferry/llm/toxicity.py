@@ -31,10 +31,13 @@ SPACES = str.maketrans(dict.fromkeys((string.punctuation + string.whitespace).tr
 FOLD = SPACES | LOOK_ALIKES | SUBSTITUTES
 #: Harmless phrases that hold words of abuse.
 EXCEPTIONS = ("trash can", "trash bin", "trash collection", "clown fish", "clown nose", "circus clown", "pond scum")
-STEM_LENGTHS = range(4, 8)
+STEM_LENGTHS = range(4, 9)
 #: Labelled texts of each class from which the lexicon is learned, at most.
 TRAINING_TEXTS = 4000
 LEXICON_TERMS = 5000
+#: A term must occur in so many toxic texts, and in one of so many, and have this weight at least.
+LEAST_TEXTS = 5
+TERM_SHARE = 50
 LEAST_WEIGHT = 3.0
 
 
@@ -105,9 +108,9 @@ def term_counts(rows: DataFrame) -> DataFrame:
 
 
 def logistic(x: np.ndarray, y: np.ndarray, steps: int = 60) -> tuple[float, ...]:
-    """Weights of a logistic regression with intercept, classes balanced, by Newton's method."""
+    """Weights of a logistic regression with intercept, by Newton's method."""
     x = np.column_stack([np.ones(len(x)), x])
-    share = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
+    share = 1 / len(x)
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -128,13 +131,13 @@ def fit(texts: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "
     rows = labels.select(key, F.col(label).cast("int").alias("label")).filter(F.col(key).isNotNull())
     chosen = [rows.filter(F.col("label") == k).orderBy(F.xxhash64(key), key).limit(TRAINING_TEXTS) for k in (0, 1)]
     ids = chosen[0].unionByName(chosen[1]).dropDuplicates([key])
-    rows = texts.select(key, "text").join(F.broadcast(ids), key).select("text", "label").checkpoint()
+    rows = texts.select(key, "text").join(F.broadcast(ids), key).select("text", "label").distinct().checkpoint()
     clean, toxic = (rows.filter(F.col("label") == k).count() for k in (0, 1))
     if not clean or not toxic:
         return Lexicon({})
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    found = term_counts(rows).filter(F.col("toxic") >= max(3, toxic // 50)).withColumn("weight", weight)
-    found = found.filter(F.col("weight") >= min(LEAST_WEIGHT, log(clean + 1) / 2))
+    found = term_counts(rows).filter(F.col("toxic") >= max(LEAST_TEXTS, toxic // TERM_SHARE)).withColumn("weight", weight)
+    found = found.filter(F.col("weight") >= min(LEAST_WEIGHT, log(clean + 1) - 1.5))
     top = found.orderBy(F.desc(F.col("weight") * F.col("toxic")), "term").limit(LEXICON_TERMS).collect()
     lexicon = Lexicon({r.term: r.weight for r in top})
     measured = rows.select("label", "text").mapInArrow(measure(lexicon), "label int, total double, dense double").toPandas()
