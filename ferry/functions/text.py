@@ -16,9 +16,9 @@ def strip_spaces(c: str | Column) -> Column:
 
 
 def is_missing(c: str | Column) -> Column:
-    """True when the value is NULL or empty text."""
+    """True when the value is NULL or empty text; a number or time is missing only when NULL."""
     c = col(c)
-    return c.isNull() | (c == F.lit(""))
+    return c.isNull() | (c.cast("string") == F.lit(""))
 
 
 def char_count(c: str | Column) -> Column:

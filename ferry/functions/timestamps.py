@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from ferry.functions.text import col
 
 # The layer's timestamp text: four-digit year, three fraction digits, literal Z.
-ISO_MILLIS_Z_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+ISO_MILLIS_Z_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 # Spark pattern that renders an instant in the layer form (UTC session).
 ISO_MILLIS_Z_RENDER = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 # The target database's datetime text.
 DATETIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_PATTERN = "yyyy-MM-dd"
 
 

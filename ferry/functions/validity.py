@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ferry.functions.text import col
 from ferry.functions.timestamps import parse_iso_millis_z
 
-INT_SHAPE = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_SHAPE = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_valid_int64(c: str | Column) -> Column:

@@ -6,8 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from ferry.functions.text import strip_spaces
+from ferry.functions.timestamps import render_iso_millis_z
 
 
 class MissingColumnsError(ValueError):
@@ -22,6 +24,11 @@ def _lookup(df: DataFrame) -> dict[str, str]:
     return {c.lower(): c for c in df.columns}
 
 
+def layer_text(value: Column, kind: DataType) -> Column:
+    """A value as the file layers write it: times in ISO form with milliseconds and Z."""
+    return render_iso_millis_z(value) if isinstance(kind, TimestampType) else value.cast("string")
+
+
 def map_schema(df: DataFrame, mappings: Iterable[Sequence[str]], strict: bool = False) -> DataFrame:
     """Select, rename and type columns in one projection, in mapping order.
 
@@ -41,7 +48,7 @@ def map_schema(df: DataFrame, mappings: Iterable[Sequence[str]], strict: bool =
             continue
         value = F.col(f"`{actual}`")
         if df.schema[actual].dataType.simpleString() != dst_type:
-            value = value.try_cast(dst_type) if dst_type != "string" else value.cast("string")
+            value = value.try_cast(dst_type) if dst_type != "string" else layer_text(value, df.schema[actual].dataType)
         exprs.append(value.alias(dst))
     if missing and strict:
         raise MissingColumnsError(missing)

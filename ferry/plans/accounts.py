@@ -13,7 +13,7 @@ from ferry.sources.tables import read_table
 
 def phone_link_key(phone: F.Column) -> F.Column:
     """Last nine digits of the phone with any ' ext.' suffix removed; NULL below nine digits."""
-    base = F.regexp_replace(phone, r" ext\..*$", "")
+    base = F.substring_index(phone, " ext.", 1)
     digits = F.regexp_replace(base, r"[^0-9]", "")
     return F.when(F.length(digits) >= 9, F.substring(digits, -9, 9))
 
@@ -25,12 +25,13 @@ def phone_components(source: DataFrame) -> DataFrame:
     when their keys are equal, so the components are the groups of equal keys, and an
     account without a key is its own component. The smallest id per key comes from a
     partially aggregated group-by (a very common key collapses map-side), joined back on
-    the key.
+    the key. Accounts without a key stay out of that join.
     """
     keyed = source.select("id", phone_link_key(F.col("phone")).alias("link"))
-    smallest = keyed.filter(F.col("link").isNotNull()).groupBy("link").agg(F.min("id").alias("component_id"))
-    joined = keyed.join(smallest, "link", "left")
-    return joined.select("id", F.coalesce("component_id", "id").alias("component_id"))
+    linked = keyed.filter(F.col("link").isNotNull())
+    smallest = linked.groupBy("link").agg(F.min("id").alias("component_id"))
+    alone = keyed.filter(F.col("link").isNull()).select("id", F.col("id").alias("component_id"))
+    return linked.join(smallest, "link").select("id", "component_id").unionByName(alone)
 
 
 def resolve_account_identities(spark: SparkSession, tables_dir: str) -> DataFrame:

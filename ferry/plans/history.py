@@ -121,7 +121,7 @@ def changed_columns(raw: DataFrame) -> DataFrame:
             .withColumn("version", parse_iso_millis_z("last_modified"))
             .filter(~is_missing("key") & F.col("version").isNotNull()))
     order = [F.col("version").asc()] + [F.col(c).asc_nulls_last() for c in (*ATTRIBUTES, "created_at")]
-    seq = sequence_within_key(rows, "key", order, ATTRIBUTES)
+    seq = sequence_within_key(rows, "key", order, ATTRIBUTES, slice_by=F.to_date("version"))
     names = F.array(*[F.when(F.col("has_prev") & ~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c))
                       for c in ATTRIBUTES])
     return seq.select(F.col("key").alias("id"), F.col("seq").alias("version_no"),

@@ -53,22 +53,26 @@ def extract_increment(spark: SparkSession, source: DataFrame, raw_folder: str, w
 
 
 def merge_increment(spark: SparkSession, source: DataFrame, table: str, watermark: Watermark,
-                    until: dt.datetime, now: dt.datetime, staging_folder: str) -> None:
+                    until: dt.datetime, now: dt.datetime) -> None:
     """Merge the cleaned rows modified since the watermark into ``table``, then advance the watermark.
 
-    The merged target is staged in files first and then written over the table, so a failure
-    before the write leaves the table and the watermark as they were. Nothing is truncated:
-    rows without a change are written back unchanged.
+    The merged target is written beside the old rows before it takes their place, so a failure
+    leaves the table and the watermark as they were, and the run can be repeated. Rows without
+    a change are written back unchanged.
     """
     since = watermark.since()
     merged = incremental_migrate(source, spark.table(table), since, until, now)
-    merged.write.mode("overwrite").parquet(staging_folder)
-    catalog.replace_rows(spark.read.parquet(staging_folder), table)
+    catalog.replace_rows(merged, table)
     watermark.advance(until)
 
 
 def deliver_runs(runs: DataFrame, source: DataFrame, raw_folder: str) -> DataFrame:
-    """Write one raw delivery per successful run (``run_id=<n>`` folders) and return the delivered rows."""
-    delivered = deliveries(runs, source)
-    delivered.write.mode("overwrite").partitionBy("run_id").parquet(raw_folder)
-    return source.sparkSession.read.parquet(raw_folder).select("run_id", "id", "last_modified")
+    """Write one raw delivery per successful run (``run_id=<n>`` folders) and return the delivered rows.
+
+    A delivery holds all source columns. Deliveries of other runs in the folder stay; one of the
+    same run is replaced.
+    """
+    delivered = deliveries(runs, source).select("run_id", "id").join(source, "id")
+    writer = delivered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_id").parquet(raw_folder)
+    return source.sparkSession.read.parquet(raw_folder)

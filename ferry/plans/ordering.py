@@ -1,11 +1,9 @@
 """Position and predecessor of rows within a key, without putting a whole key in one task.
 
 A window partitioned by the key sends every row of a key to one task; when one key holds
-a large share of the rows that task does most of the work. Here rows are range-partitioned
-on (key, order), which splits a large key over several partitions; positions and
-predecessors are computed inside each (partition, key) slice, and each slice's offset and
-the last row of the slice before it come from a small per-slice summary (at most one row
-per key and partition).
+a large share of the rows that task does most of the work. Here each key is cut into slices by a
+value of the row; positions and predecessors are computed inside each slice, and its offset and
+the last row of the slice before it come from a small summary (one row per key and slice).
 """
 
 from __future__ import annotations
@@ -17,18 +15,17 @@ from pyspark.sql import functions as F
 
 
 def sequence_within_key(df: DataFrame, key: str, order: Sequence[Column], carry: Sequence[str],
-                        partitions: int | None = None) -> DataFrame:
+                        slice_by: Column) -> DataFrame:
     """Add ``seq`` (1-based position within ``key`` under ``order``) and ``prev_<c>`` for ``carry``.
 
     ``prev_<c>`` is the value of column ``c`` on the preceding row of the same key (NULL on
     the first row); ``has_prev`` tells a NULL predecessor value from no predecessor.
-    ``order`` must be total within a key for the result to be repeatable.
+    ``order`` must be total within a key for the result to be repeatable. ``slice_by`` is computed from
+    the row and never falls along ``order``, such as the day of the time that comes first in it.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_last(), *order).withColumn("_slice", F.spark_partition_id())
+    sliced_rows = df.withColumn("_slice", slice_by)
     local = Window.partitionBy("_slice", key).orderBy(*order)
-    sliced = ranged.withColumn("_lseq", F.row_number().over(local))
+    sliced = sliced_rows.withColumn("_lseq", F.row_number().over(local))
     for c in carry:
         sliced = sliced.withColumn(f"_lprev_{c}", F.lag(F.col(f"`{c}`")).over(local))
     last = F.max_by(F.struct(*[F.col(f"`{c}`").alias(c) for c in carry]), F.col("_lseq"))
@@ -39,7 +36,8 @@ def sequence_within_key(df: DataFrame, key: str, order: Sequence[Column], carry:
                                                  F.lit(0)))
                .withColumn("_before", F.lag("_last").over(across))
                .drop("_n", "_last"))
-    joined = sliced.join(summary, [key, "_slice"])
+    summary = summary.select(F.col(key).alias("_key"), F.col("_slice").alias("_at"), "_offset", "_before")
+    joined = sliced.join(summary, F.col(key).eqNullSafe(F.col("_key")) & F.col("_slice").eqNullSafe(F.col("_at"))).drop("_key", "_at")
     first_in_slice = F.col("_lseq") == 1
     out = joined.withColumn("seq", (F.col("_offset") + F.col("_lseq")).cast("int"))
     out = out.withColumn("has_prev", ~first_in_slice | F.col("_before").isNotNull())

@@ -18,21 +18,13 @@ def column_specs(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return specs.dropDuplicates(["table_name", "column_name"])
 
 
-_DECLARED: dict[tuple[str, str, str], list[dict]] = {}
-
-
 def declared(spark: SparkSession, tables_dir: str, table: str) -> list[dict]:
     """The specification rows of ``table`` in position order.
 
     The table describes columns, not data: it has one row per declared column and does not
-    grow with the data, so reading it to the driver to build projections is bounded. It is
-    read once per session and folder.
+    grow with the data, so reading it to the driver to build projections is bounded.
     """
-    key = (spark.sparkContext.applicationId, tables_dir, table)
-    if key not in _DECLARED:
-        rows = column_specs(spark, tables_dir, table).orderBy("position").collect()
-        _DECLARED[key] = [r.asDict() for r in rows]
-    return [dict(r) for r in _DECLARED[key]]
+    return [r.asDict() for r in column_specs(spark, tables_dir, table).orderBy("position").collect()]
 
 
 def declared_columns(spark: SparkSession, tables_dir: str, table: str) -> list[tuple[str, str, str | None]]:

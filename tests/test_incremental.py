@@ -30,13 +30,13 @@ def test_merge_increment_writes_then_advances_and_reruns_are_harmless(spark):
     catalog.replace_rows(spark.read.parquet(f"{folder}/user_target.parquet"), table)
     source = spark.read.parquet(f"{folder}/user_source.parquet")
     mark = incremental.Watermark(spark, f"{root}/watermark", JUNE)
-    incremental.merge_increment(spark, source, table, mark, JULY, NOW, f"{root}/stage1")
+    incremental.merge_increment(spark, source, table, mark, JULY, NOW)
     assert mark.since() == JULY
     expected = target.incremental_migrate_window(spark, folder)
     got = spark.table(table).select(*expected.columns)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     again = incremental.Watermark(spark, f"{root}/watermark_again", JUNE)
-    incremental.merge_increment(spark, source, table, again, JULY, NOW, f"{root}/stage2")
+    incremental.merge_increment(spark, source, table, again, JULY, NOW)
     assert sorted(map(tuple, spark.table(table).select(*expected.columns).collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
 
@@ -47,7 +47,7 @@ def test_failed_merge_keeps_the_watermark(spark):
     mark = incremental.Watermark(spark, f"{root}/watermark", JUNE)
     source = spark.read.parquet(f"{folder}/user_source.parquet")
     with pytest.raises(Exception):
-        incremental.merge_increment(spark, source, "no_such_db.no_such_table", mark, JULY, NOW, f"{root}/s")
+        incremental.merge_increment(spark, source, "no_such_db.no_such_table", mark, JULY, NOW)
     assert mark.since() == JUNE
 
 

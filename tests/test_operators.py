@@ -164,7 +164,7 @@ def test_sequence_within_key_matches_a_window_with_a_hot_key(spark):
     rows = [("hot", i, f"v{i % 5}") for i in range(3000)] + [(f"k{j}", i, f"v{i}") for j in range(50) for i in range(4)]
     rows += [("odd", 0, None), ("odd", 1, None), ("odd", 2, "x")]
     df = spark.createDataFrame(rows, "key string, t int, v string")
-    got = sequence_within_key(df, "key", [F.col("t").asc()], ["v"], partitions=9)
+    got = sequence_within_key(df, "key", [F.col("t").asc()], ["v"], slice_by=F.floor(F.col("t") / 100))
     result = {(r.key, r.t): (r.seq, r.has_prev, r.prev_v) for r in got.collect()}
     by_key = {}
     for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
