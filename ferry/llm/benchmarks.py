@@ -86,7 +86,10 @@ class Items:
         return both / (total - both)
 
     def shared(self, words: list[bytes]) -> dict[int, set[int]]:
-        """Starts of windows that share a shingle with an item of their size, by that size."""
+        """Starts of windows that share a shingle with an item of their size, by that size.
+
+        A text with fewer words than the item is one window.
+        """
         known = np.fromiter(map(self.words.__contains__, words), bool, len(words))
         for step in (1, 2, 1):
             known = known[:-step] & known[step:]
@@ -94,7 +97,7 @@ class Items:
         for i in np.flatnonzero(known).tolist():
             for item in self.holders.get(b" ".join(words[i:i + WIDTH]), ()):
                 size = int(self.sizes[item])
-                starts[size].update(range(max(0, i + WIDTH - size), min(i, len(words) - size) + 1))
+                starts[size].update(range(max(0, i + WIDTH - size), min(i, max(0, len(words) - size)) + 1))
         return starts
 
     def search(self, text: str | None) -> list[dict]:
@@ -106,18 +109,18 @@ class Items:
         found = self.shared(words)
         every = shingles(words) if found else []
         for size, starts in found.items():
-            ordered = sorted(starts)
+            ordered, length = sorted(starts), min(size, len(words))
             cuts = [i for i in range(1, len(ordered)) if ordered[i] - ordered[i - 1] > size or i % WINDOWS == 0]
             for a, b in zip([0, *cuts], [*cuts, len(ordered)]):
                 group = ordered[a:b]
-                for start, value in zip(group, self.fingerprints(every, group, size)):
+                for start, value in zip(group, self.fingerprints(every, group, length)):
                     near = set().union(*(t.get(int(value >> s & m), ()) for t, (s, m) in zip(self.index, self.blocks)))
                     near = [i for i in near if self.sizes[i] == size and int(value ^ self.prints[i]).bit_count() <= RADIUS]
-                    bag = Counter(every[start:start + size - WIDTH + 1]) if near else None
+                    bag = Counter(every[start:start + length - WIDTH + 1]) if near else None
                     for i in near:
                         alike = self.alike(bag, self.bags[i])
                         if alike >= self.similarity and alike > best.get(i, (0,))[0]:
-                            best[i] = alike, start, size
+                            best[i] = alike, start, length
         return [{"item_id": self.keys[i], "similarity": s, "start": a, "words": n} for i, (s, a, n) in sorted(best.items())]
 
 

@@ -115,13 +115,14 @@ def test_benchmark_items_equal_a_search_of_all_windows(spark):
             own[rng.randrange(len(own))] = word()
         texts.append(" ".join([word() for _ in range(rng.randrange(60))] + own + [word() for _ in range(rng.randrange(60))]))
     texts += [None, "", items[5][1].upper().replace(" ", ", ")]
+    texts += [" ".join(text.split()[cut:]) for _, text in items for cut in (1, 2, 20)]
     known = benchmarks.Items(items, 0.8)
     want = set()
     for doc, text in enumerate(texts):
         words = benchmarks.words_of(text)
         for at, key in enumerate(known.keys):
             size = known.sizes[at]
-            windows = (Counter(benchmarks.shingles(words[i:i + size])) for i in range(len(words) - size + 1))
+            windows = (Counter(benchmarks.shingles(words[i:i + size])) for i in range(max(1, len(words) - size + 1)))
             if any(known.alike(w, known.bags[at]) >= 0.8 for w in windows):
                 want.add((doc, key))
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
