@@ -43,7 +43,7 @@ def check_unique_email(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_varchar_limits(spark: SparkSession, tables_dir: str) -> list[tuple[str, int]]:
     return [(r["column_name"], int(r["max_length"])) for r in declared(spark, tables_dir, "target")
-            if r["declared_type"] == "VARCHAR"]
+            if r["declared_type"] == "VARCHAR" and r["max_length"] is not None]
 
 
 def check_varchar_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

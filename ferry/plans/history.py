@@ -215,3 +215,24 @@ def delivery_days(raw: DataFrame) -> DataFrame:
 def delivery_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing day: files, re-sent files, rows and keys, zeros on days without deliveries."""
     return delivery_days(_raw(spark, tables_dir))
+
+
+def manifest_check(raw: DataFrame, manifest: DataFrame) -> DataFrame:
+    """(file_name, expected_rows, delivered_rows, status): delivered files against the sender's counts.
+
+    Status is ``unannounced``, ``complete``, ``missing``, ``short`` or ``over``. Both inputs are counted in one
+    aggregation, so a large file is reduced to one row per task before the shuffle.
+    """
+    delivered = raw.select("file_name", F.lit(None).cast("bigint").alias("expected"), F.lit(1).cast("bigint").alias("n"))
+    announced = manifest.select("file_name", F.col("n_rows").cast("bigint").alias("expected"), F.lit(0).cast("bigint").alias("n"))
+    files = delivered.unionByName(announced).groupBy("file_name").agg(
+        F.max("expected").alias("expected_rows"), F.sum("n").alias("delivered_rows"))
+    expected, arrived = F.col("expected_rows"), F.col("delivered_rows")
+    status = (F.when(expected.isNull(), "unannounced").when(arrived == expected, "complete")
+              .when(arrived == 0, "missing").when(arrived < expected, "short").otherwise("over"))
+    return files.withColumn("status", status)
+
+
+def delivery_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file delivered or announced: expected and delivered rows, and whether they agree."""
+    return manifest_check(_raw(spark, tables_dir), read_table(spark, tables_dir, "delivery_manifest"))

@@ -170,3 +170,11 @@ def point_in_time(raw: DataFrame, at: dt.datetime) -> DataFrame:
 def point_in_time_snapshot(spark: SparkSession, tables_dir: str, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
     """Each user's cleaned row as it stood at ``at``."""
     return point_in_time(_raw(spark, tables_dir), at)
+
+
+def replace_staged_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardized rows with key and name trimmed and created_at in the target's form, in one step."""
+    return columns.replace_columns(_staged(spark, tables_dir), {
+        "id": strip_spaces("id"),
+        "user_name": strip_spaces("user_name"),
+        "created_at": iso_to_datetime_text("created_at")})

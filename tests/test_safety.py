@@ -13,6 +13,7 @@ from ferry.plans.accounts import phone_link_key
 from ferry.plans.ordering import sequence_within_key
 from ferry.session import run_folder
 from ferry.sources import catalog
+from ferry.spec import LOAD_COLUMNS
 from tests.conftest import tables_dir
 
 
@@ -66,3 +67,18 @@ def test_replace_columns_in_place(spark):
     df = spark.createDataFrame([(1, " a ", "x")], "id int, name string, city string")
     found = replace_columns(df, {"name": F.trim("name"), "city": F.upper("city")})
     assert found.columns == df.columns and tuple(found.first()) == (1, "a", "X")
+
+
+def test_rows_that_do_not_fit_are_quarantined(spark):
+    rows = [(str(i), "é" * n) for i, n in enumerate((3, 5, 6, 900))]
+    others = [c for c in LOAD_COLUMNS if c not in ("id", "user_name")]
+    candidates = spark.createDataFrame(rows, "id string, user_name string").select("*", *[F.lit(None).cast("string").alias(c) for c in others])
+    root, report = run_folder(spark, "fitting"), jobs.Report()
+    table = jobs.create_target(spark, jobs.new_database_name(), "users", f"{root}/catalog")
+    now = dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)
+    found = jobs.load_fitting(spark, candidates, table, [("user_name", 5), ("phone", 1)], root, now, report)
+    assert {r.id: (r.too_long, r.loaded) for r in found.collect()} == {
+        "0": ([], True), "1": ([], True), "2": (["user_name"], False), "3": (["user_name"], False)}
+    assert sorted(r.id for r in spark.table(table).collect()) == ["0", "1"]
+    assert sorted((r.id, *r.too_long) for r in spark.read.parquet(f"{root}/quarantine").collect()) == [("2", "user_name"), ("3", "user_name")]
+    assert report.counts == {"load_fitting": 2, "load_quarantined": 2}
