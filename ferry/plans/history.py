@@ -9,6 +9,10 @@ over range partitions, so one very frequent key does not end up in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,15 +20,20 @@ from ferry.functions.sketches import approx_distinct
 from ferry.functions.text import is_missing, strip_spaces
 from ferry.functions.timestamps import parse_iso_millis_z
 from ferry.functions.validity import is_valid_iso_timestamp
-from ferry.operators.dedup import dedup_rows
+from ferry.operators.audit import instant, utc
+from ferry.operators.columns import drop_columns, map_schema
+from ferry.operators.dedup import dedup_by_key, dedup_rows
 from ferry.plans import migrate as mig
 from ferry.plans.ordering import sequence_within_key
 from ferry.session import use_utc
 from ferry.sources.tables import read_table
-from ferry.spec import RAW_FILE_COLUMNS
+from ferry.spec import LOAD_COLUMNS, RAW_FILE_COLUMNS, USERS
 
 # Attribute columns whose changes between versions are reported, in report order.
 ATTRIBUTES = ("username", "email", "age", "city", "country", "status", "phone")
+# Landing times of the deliveries to withdraw, [since, until).
+WITHDRAWN_SINCE = utc("2024-07-01T00:00:00Z")
+WITHDRAWN_UNTIL = utc("2024-07-08T00:00:00Z")
 
 
 def _raw(spark, tables_dir):
@@ -236,3 +245,47 @@ def manifest_check(raw: DataFrame, manifest: DataFrame) -> DataFrame:
 def delivery_manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file delivered or announced: expected and delivered rows, and whether they agree."""
     return manifest_check(_raw(spark, tables_dir), read_table(spark, tables_dir, "delivery_manifest"))
+
+
+def periods(raw: DataFrame) -> DataFrame:
+    """(id, valid_from, valid_to, values): the periods during which each user's cleaned values held.
+
+    Versions without a valid time are left out. Successive versions with equal values are one
+    period, and the last one of a user has no ``valid_to``.
+    """
+    prepared = mig.prepare_for_load(drop_columns(map_schema(raw, USERS.mappings), USERS.dropped))
+    versions = prepared.withColumn("valid_from", parse_iso_millis_z("last_modified")).filter("valid_from is not null")
+    distinct = dedup_by_key(versions, ["id", "valid_from"], mig.version_order())
+    values = [c for c in LOAD_COLUMNS if c != "id"]
+    day = F.unix_date(F.to_date("valid_from"))
+    ordered = sequence_within_key(distinct, "id", [F.col("valid_from").asc()], values, slice_by=day)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in values])
+    starts = ordered.filter(~(F.col("has_prev") & same)).select("id", "valid_from", *values)
+    latest_first = sequence_within_key(starts, "id", [F.col("valid_from").desc()], ["valid_from"], slice_by=-day)
+    return latest_first.select("id", "valid_from", F.col("prev_valid_from").alias("valid_to"), *values)
+
+
+def build_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's cleaned values with the periods during which they held."""
+    return periods(_raw(spark, tables_dir))
+
+
+def withdrawal(raw: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
+    """(id, op, values): target rows that change once the files landed in [since, until) are withdrawn.
+
+    ``op`` is ``update`` with the values to go back to, or ``delete`` with NULLs for users that no other
+    file delivered.
+    """
+    values = [c for c in LOAD_COLUMNS if c != "id"]
+    gone = F.coalesce((F.col("landed_at") >= instant(since)) & (F.col("landed_at") < instant(until)), F.lit(False))
+    before = mig.migrate(raw).select("id", F.struct(*values).alias("before"))
+    after = mig.migrate(raw.filter(~gone)).select("id", F.struct(*values).alias("after"))
+    changed = before.join(after, "id", "left").filter(~F.col("before").eqNullSafe(F.col("after")))
+    op = F.when(F.col("after").isNull(), "delete").otherwise("update")
+    return changed.select("id", op.alias("op"), "after.*")
+
+
+def back_out_deliveries(spark: SparkSession, tables_dir: str, since: dt.datetime = WITHDRAWN_SINCE,
+                        until: dt.datetime = WITHDRAWN_UNTIL) -> DataFrame:
+    """The changes that take one week's deliveries back out of the target."""
+    return withdrawal(_raw(spark, tables_dir), since, until)

@@ -97,6 +97,24 @@ def reconcile_source_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(mig.migrate_source_users(spark, tables_dir), target_rows(spark, tables_dir))
 
 
+def drift(target: DataFrame, loads: DataFrame) -> DataFrame:
+    """(column_name, n_rows): target rows that differ from what the latest load in ``loads`` wrote.
+
+    For ``id`` these are the rows that only one of the two has. ``loads`` holds the rows of every
+    run, told apart by ``loaded_at``.
+    """
+    latest = loads.join(F.broadcast(loads.agg(F.max("loaded_at").alias("loaded_at"))), "loaded_at", "left_semi")
+    written = latest.dropDuplicates(["id"]).withColumn("created_at", format_datetime(F.date_trunc("second", "created_at")))
+    differs = {"id": F.col("in_source") != F.col("in_target"), **{c: F.col(f"diff_{c}") for c in LOAD_COLUMNS if c != "id"}}
+    counts = _compare(written, target).agg(*[F.count_if(d).alias(c) for c, d in differs.items()])
+    return counts.unpivot([], list(differs), "column_name", "n_rows")
+
+
+def target_drift_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column, target rows edited since the latest load wrote them."""
+    return drift(target_rows(spark, tables_dir), read_table(spark, tables_dir, "user_loads"))
+
+
 def apply_change_requests(target: DataFrame, changes: DataFrame, now: dt.datetime) -> DataFrame:
     """Apply the latest change per trimmed key (ties to the greatest change_id) to the target.
 
