@@ -1,79 +1,91 @@
 """License scan with ordered signature rules.
 
-A text is reduced to its words. If it holds one of the words that every signature needs, each
-signature whose own keyword occurs is searched for as a regular expression. Signatures are
-ordered: a title with version counts more than a grant, a grant more than a bare name. A
-detection that lies inside one of higher priority, or inside a longer one of the same, is
-suppressed.
+A text is reduced to its words. The keywords of all signatures are looked up in them, and each
+signature whose keyword occurs is searched for as a regular expression. Signatures are ordered: a
+grant with version counts more than one without, a grant more than a bare name. A detection that
+lies inside one of higher priority, or inside a longer one of the same, is suppressed.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.arrow import named, without
 
-#: Label, keyword, name as a pattern over words, and versions ("" for none) of each license family.
+#: What a name says where the word "license" does not follow it: nothing, as it means something else
+#: too; a license after words like "released under" or with a version; or a license anywhere.
+NOTHING, GRANTED, ALWAYS = range(3)
+#: Label, keyword, name as a pattern over words, versions ("" for none) and what the name says alone,
+#: of each license family.
 FAMILIES = (
-    ("agpl", "affero", "(gnu )?affero general public", ("", "3")),
-    ("apache", "apache", "apache( software)?( foundation)?", ("", "1 0", "1 1", "2 0")),
-    ("artistic", "artistic", "artistic", ("", "1 0", "2 0")),
-    ("boost", "boost", "boost( software)?", ("", "1 0")),
-    ("bsd", "bsd", "bsd( style)?", ("", "2 clause", "3 clause", "4 clause")),
-    ("cc-by", "attribution", "(creative commons )?attribution", ("", "2 0", "2 5", "3 0", "4 0")),
-    ("cc-by-nc", "noncommercial", "(creative commons )?attribution noncommercial", ("", "3 0", "4 0")),
-    ("cc-by-sa", "sharealike", "(creative commons )?attribution sharealike", ("", "3 0", "4 0")),
-    ("cc0", "cc0", "cc0", ("", "1 0")),
-    ("cddl", "cddl", "cddl", ("", "1 0", "1 1")),
-    ("epl", "eclipse", "eclipse public", ("", "1 0", "2 0")),
-    ("eupl", "european", "european union public", ("", "1 1", "1 2")),
-    ("gfdl", "documentation", "(gnu )?free documentation", ("", "1 2", "1 3")),
-    ("gpl", "gpl", "(gnu )?gpl", ("", "1", "2", "3")),
-    ("gpl", "general", "(gnu )?general public", ("", "1", "2", "3")),
-    ("isc", "isc", "isc", ("",)),
-    ("lgpl", "lesser", "(gnu )?lesser general public", ("", "2 1", "3")),
-    ("lgpl", "lgpl", "(gnu )?lgpl", ("", "2 1", "3")),
-    ("mit", "mit", "mit( x11)?", ("",)),
-    ("mpl", "mozilla", "mozilla public", ("", "1 1", "2 0")),
-    ("ofl", "font", "(sil )?open font", ("", "1 1")),
-    ("openssl", "openssl", "openssl", ("",)),
-    ("php", "php", "php", ("", "3 0", "3 01")),
-    ("psf", "python", "python( software foundation)?", ("", "2")),
-    ("wtfpl", "wtfpl", "wtfpl", ("", "2")),
-    ("zlib", "zlib", "zlib( libpng)?", ("",)),
+    ("agpl", "affero", "(gnu )?affero general public", ("", "3"), NOTHING),
+    ("apache", "apache", "apache( software)?( foundation)?", ("", "1 0", "1 1", "2 0"), ALWAYS),
+    ("artistic", "artistic", "artistic", ("", "1 0", "2 0"), NOTHING),
+    ("boost", "boost", "boost( software)?", ("", "1 0"), NOTHING),
+    ("bsd", "bsd", "bsd( style)?", ("", "2 clause", "3 clause", "4 clause"), ALWAYS),
+    ("cc-by", "attribution", "(creative commons )?attribution", ("", "2 0", "2 5", "3 0", "4 0"), GRANTED),
+    ("cc-by-nc", "noncommercial", "(creative commons )?attribution noncommercial", ("", "3 0", "4 0"), ALWAYS),
+    ("cc-by-sa", "sharealike", "(creative commons )?attribution sharealike", ("", "3 0", "4 0"), ALWAYS),
+    ("cc0", "cc0", "cc0", ("", "1 0"), ALWAYS),
+    ("cddl", "cddl", "cddl", ("", "1 0", "1 1"), ALWAYS),
+    ("epl", "eclipse", "eclipse public", ("", "1 0", "2 0"), NOTHING),
+    ("eupl", "european", "european union public", ("", "1 1", "1 2"), NOTHING),
+    ("gfdl", "documentation", "(gnu )?free documentation", ("", "1 2", "1 3"), NOTHING),
+    ("gpl", "gpl", "(gnu )?gpl", ("", "1", "2", "3"), ALWAYS),
+    ("gpl", "general public", "(gnu )?general public", ("", "1", "2", "3"), NOTHING),
+    ("isc", "isc", "isc", ("",), NOTHING),
+    ("lgpl", "lesser", "(gnu )?lesser general public", ("", "2 1", "3"), NOTHING),
+    ("lgpl", "lgpl", "(gnu )?lgpl", ("", "2 1", "3"), ALWAYS),
+    ("mit", "mit", "mit( x11)?", ("",), GRANTED),  # also a German word
+    ("mpl", "mozilla", "mozilla public", ("", "1 1", "2 0"), NOTHING),
+    ("ofl", "font", "(sil )?open font", ("", "1 1"), NOTHING),
+    ("openssl", "openssl", "openssl", ("",), NOTHING),
+    ("php", "php", "php", ("", "3 0", "3 01"), NOTHING),
+    ("psf", "python", "python( software foundation)?", ("", "2"), NOTHING),
+    ("public-domain", "public domain", "public domain", ("",), ALWAYS),
+    ("unlicense", "unlicense", "(the )?unlicense", ("",), ALWAYS),
+    ("wtfpl", "wtfpl", "wtfpl", ("", "2"), ALWAYS),
+    ("zlib", "zlib", "zlib( libpng)?", ("",), ALWAYS),
 )
-#: How a license is referred to, with the priority of each form: {0} is its name, {1} its version.
+#: How a license is referred to: priority of the form, a part of every text it fits, the least that the
+#: name must say alone, and the pattern, where {0} is the name and {1} the version.
 FORMS = (
-    (3, "(spdx )?licen[sc]e identifier {0}{1}"),
-    (3, "(is |are |be )?licen[sc]ed under (the |a )?(terms of the )?{0}( licen[sc]e)?{1}"),
-    (3, "(released|distributed|published|available|governed|covered) (under|by) (the |a )?(terms of the )?{0} licen[sc]e{1}"),
-    (2, "licen[sc]e {0}{1}"),
-    (1, "{0} licen[sc]e{1}"),
+    (3, " licen", NOTHING, "(spdx )?licen[sc]e identifier {0}{1}"),
+    (3, " licen", NOTHING, "(is |are |be )?licen[sc]ed under (the |a )?(terms of the )?{0}( licen[sc]e)?{1}"),
+    (3, " licen", NOTHING, "((released|distributed|published|available|governed|covered) (under|by)|subject to|under) "
+                           "(the |a )?(terms of the )?{0} licen[sc]e{1}"),
+    (3, " under ", GRANTED, "(is |are |be )?((released|distributed|published|available) )?under (the |a )?(terms of the )?{0}{1}"),
+    (3, " by the ", GRANTED, "(governed|covered) by the (terms of the )?{0}{1}"),
+    (3, " subject to ", GRANTED, "subject to the (terms of the )?{0}{1}"),
+    (2, " licen", NOTHING, "licen[sc]e {0}{1}"),
+    (1, " licen", NOTHING, "{0} licen[sc]e{1}"),
+    (1, " ", ALWAYS, "{0}{1}"),
 )
 #: Phrases reported wherever they stand, with their labels.
-PHRASES = (("cc-by", "cc", "cc by"), ("gpl", "general", "general public license"), ("reserved", "reserved", "all rights reserved"))
-#: Every text that a rule can match holds one of these.
-GATE = (" licen", " cc by ", " rights reserved ")
+PHRASES = (("cc-by", "cc by", "cc by"), ("gpl", "general public", "general public license"), ("reserved", "rights reserved", "all rights reserved"))
+RULE_FIELDS = ("label", "keyword", "part", "pattern", "priority", "phrase")
+RULE = "label string, keyword string, part string, pattern string, priority int, phrase boolean"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def signatures() -> list[tuple[str, str, str, int, bool]]:
-    """(label, keyword, pattern, priority, whether it is a phrase) of every rule, most specific first.
+def signatures() -> list[tuple[str, str, str, str, int, bool]]:
+    """(label, keyword, needed part, pattern, priority, whether it is a phrase) of every rule, most specific first.
 
     A version raises a rule's priority above the same form without one.
     """
-    rules = [(label, keyword, f" {phrase}(?= )", 0, True) for label, keyword, phrase in PHRASES]
-    for priority, form in FORMS:
-        for label, keyword, name, versions in FAMILIES:
+    rules = [(label, keyword, " ", f" {phrase}(?= )", 0, True) for label, keyword, phrase in PHRASES]
+    for priority, part, least, form in FORMS:
+        for label, keyword, name, versions, alone in FAMILIES:
             for version in versions:
+                if alone + (alone == GRANTED and version != "") < least:
+                    continue
                 tail = f"( version| v)? v?{version}( or( any)? later( version)?)?" if version else ""
                 labelled = f"{label}-{version.replace(' clause', '-clause').replace(' ', '.')}" if version else label
-                rules.append((labelled, keyword, f" {form.format(name, tail)}(?= )", 2 * priority + bool(version), False))
-    return sorted(rules, key=lambda r: -r[3])
+                rules.append((labelled, keyword, part, f" {form.format(name, tail)}(?= )", 2 * priority + bool(version), False))
+    return sorted(((label, f"{keyword} ", *rest) for label, keyword, *rest in rules), key=lambda r: -r[4])
 
 
 def count_words(part: F.Column) -> F.Column:
@@ -106,21 +118,22 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
     have a ``label``, whether a plain ``phrase`` was found, the ``priority``, ``start`` and ``end`` in words, and
     ``kept``: false where another detection suppresses it. Null and empty texts have no words.
     """
-    base = without(df, ["n_words", "detections", "words_"])
+    base = without(df, ["n_words", "detections", "words_", "keywords_", "found_"])
     lowered = F.lower(F.coalesce(named(text), F.lit("")))
     words = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), NOT_WORD, " ")
-    rules = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("keyword"), F.lit(c).alias("pattern"),
-                               F.lit(d).alias("priority"), F.lit(e).alias("phrase")) for a, b, c, d, e in signatures()])
+    signed = signatures()
+    keywords = F.array(*[F.lit(k) for k in sorted({r[1] for r in signed})])
+    rules = F.from_json(F.lit(json.dumps([dict(zip(RULE_FIELDS, r)) for r in signed])), f"array<struct<{RULE}>>")
     spelled = F.col("words_")
-    likely = F.filter(rules, lambda r: F.contains(spelled, r.keyword))
-    found = F.flatten(F.transform(likely, lambda r: places(spelled, r)))
-    found = F.when(reduce(or_, [F.contains(spelled, F.lit(g)) for g in GATE]), found)
+    likely = F.filter(rules, lambda r: F.array_contains("keywords_", r.keyword) & F.contains(spelled, r.part))
+    found = F.when(F.size("keywords_") > 0, F.flatten(F.transform(likely, lambda r: places(spelled, r))))
 
     def suppressed(d):
         return F.exists("found_", lambda e: (e.start <= d.start) & (e.end >= d.end) & (
             (e.priority > d.priority) | ((e.priority == d.priority) & (e.end - e.start > d.end - d.start))))
 
     kept = F.transform("found_", lambda d: d.withField("kept", ~suppressed(d)))
-    return (base.withColumn("words_", words).withColumn("found_", found)
+    return (base.withColumn("words_", words).withColumn("keywords_", F.filter(keywords, lambda k: F.contains(spelled, k)))
+            .withColumn("found_", found)
             .withColumn("n_words", (count_words(spelled) - 1).cast("long"))
-            .withColumn("detections", F.coalesce(kept, F.array())).drop("words_", "found_"))
+            .withColumn("detections", F.coalesce(kept, F.array())).drop("words_", "keywords_", "found_"))

@@ -103,3 +103,16 @@ def test_a_more_specific_signature_suppresses_those_inside_it(spark):
     text = "Released under the Apache License, Version 2.0 or the MIT license"
     found = licenses.scan(spark.createDataFrame([(text,)], "text string")).first().detections
     assert {d.label for d in found if d.kept and not d.phrase} == {"apache-2.0", "mit"}
+
+
+def test_names_and_grants_of_licenses(spark, scratch):
+    # Made-up lines that refer to licenses in different ways.
+    want = {
+        "released under the GPL v3": "gpl-3", "BSD 3-Clause": "bsd-3-clause", "Apache 2.0": "apache-2.0", "CC0 1.0": "cc0-1.0",
+        "in the public domain": "public-domain", "see the Unlicense": "unlicense", "available under MIT": "mit",
+        "redistribute it under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+        "Er kommt mit dem Zug": "", "with attribution to the author, under a python": "",
+    }
+    spark.createDataFrame(list(enumerate(want)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = by_id(jobs.license_labels(spark, scratch))
+    assert {text: found[i].labels for i, text in enumerate(want)} == want
