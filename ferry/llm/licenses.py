@@ -2,8 +2,9 @@
 
 A text is reduced to its words. The keywords of all signatures are looked up in them, and each
 signature whose keyword occurs is searched for as a regular expression. Signatures are ordered: a
-grant with version counts more than one without, a grant more than a bare name. A detection that
-lies inside one of higher priority, or inside a longer one of the same, is suppressed.
+grant with version counts more than one without, a grant more than a bare name. The opening
+sentence of a license counts as a grant. A detection that lies inside one of higher priority, or
+inside a longer one of the same, is suppressed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,15 @@ from pyspark.sql import functions as F
 
 from ferry.llm.arrow import named, without
 
+CC_VERSIONS = ("", "1 0", "2 0", "2 5", "3 0", "4 0")
+#: Terms that Creative Commons licenses add to attribution: label, short form and long form.
+CC_TERMS = (
+    ("nc", "nc", "non ?commercial"),
+    ("nc-nd", "nc nd", "non ?commercial no ?deriv(ative)?s?( works)?"),
+    ("nc-sa", "nc sa", "non ?commercial share ?alike"),
+    ("nd", "nd", "no ?deriv(ative)?s?( works)?"),
+    ("sa", "sa", "share ?alike"),
+)
 #: What a name says where the word "license" does not follow it: nothing, as it means something else
 #: too; a license after words like "released under" or with a version; or a license anywhere.
 NOTHING, GRANTED, ALWAYS = range(3)
@@ -26,9 +36,11 @@ FAMILIES = (
     ("artistic", "artistic", "artistic", ("", "1 0", "2 0"), NOTHING),
     ("boost", "boost", "boost( software)?", ("", "1 0"), NOTHING),
     ("bsd", "bsd", "bsd( style)?", ("", "2 clause", "3 clause", "4 clause"), ALWAYS),
-    ("cc-by", "attribution", "(creative commons )?attribution", ("", "2 0", "2 5", "3 0", "4 0"), GRANTED),
-    ("cc-by-nc", "noncommercial", "(creative commons )?attribution noncommercial", ("", "3 0", "4 0"), ALWAYS),
-    ("cc-by-sa", "sharealike", "(creative commons )?attribution sharealike", ("", "3 0", "4 0"), ALWAYS),
+    ("cc-by", "cc by", "cc by", CC_VERSIONS, ALWAYS),
+    ("cc-by", "attribution", "attribution", CC_VERSIONS, GRANTED),
+    ("cc-by", "commons attribution", "creative commons attribution", CC_VERSIONS, ALWAYS),
+    *((f"cc-by-{label}", f"by {short}", f"(cc|creative commons) by {short}", CC_VERSIONS, ALWAYS) for label, short, _ in CC_TERMS),
+    *((f"cc-by-{label}", "attribution", f"(creative commons )?attribution {long}", CC_VERSIONS, ALWAYS) for label, _, long in CC_TERMS),
     ("cc0", "cc0", "cc0", ("", "1 0"), ALWAYS),
     ("cddl", "cddl", "cddl", ("", "1 0", "1 1"), ALWAYS),
     ("epl", "eclipse", "eclipse public", ("", "1 0", "2 0"), NOTHING),
@@ -64,6 +76,18 @@ FORMS = (
     (1, " licen", NOTHING, "{0} licen[sc]e{1}"),
     (1, " ", ALWAYS, "{0}{1}"),
 )
+#: Label, keyword and pattern of sentences that only the text of a license holds.
+SENTENCES = (
+    ("artistic", "intent of this document", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("boost", "person or organization obtaining", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms"),
+    ("cc0", "with this deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("isc", "without fee is hereby granted", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("mit", "hereby granted free of charge", "permission is hereby granted free of charge"),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "verbatim or modified copies", "everyone is permitted to copy and distribute verbatim or modified copies of this license document"),
+    ("zlib", "authors be held liable", "in no event will the authors be held liable for any damages arising from the use of this software"),
+)
 #: Phrases reported wherever they stand, with their labels.
 PHRASES = (("cc-by", "cc by", "cc by"), ("gpl", "general public", "general public license"), ("reserved", "rights reserved", "all rights reserved"))
 RULE_FIELDS = ("label", "keyword", "part", "pattern", "priority", "phrase")
@@ -77,6 +101,7 @@ def signatures() -> list[tuple[str, str, str, str, int, bool]]:
     A version raises a rule's priority above the same form without one.
     """
     rules = [(label, keyword, " ", f" {phrase}(?= )", 0, True) for label, keyword, phrase in PHRASES]
+    rules += [(label, keyword, " ", f" {sentence}(?= )", 6, False) for label, keyword, sentence in SENTENCES]
     for priority, part, least, form in FORMS:
         for label, keyword, name, versions, alone in FAMILIES:
             for version in versions:

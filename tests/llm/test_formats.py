@@ -105,12 +105,18 @@ def test_a_more_specific_signature_suppresses_those_inside_it(spark):
     assert {d.label for d in found if d.kept and not d.phrase} == {"apache-2.0", "mit"}
 
 
-def test_names_and_grants_of_licenses(spark, scratch):
+def test_names_grants_and_opening_sentences_of_licenses(spark, scratch):
     # Made-up lines that refer to licenses in different ways.
     want = {
         "released under the GPL v3": "gpl-3", "BSD 3-Clause": "bsd-3-clause", "Apache 2.0": "apache-2.0", "CC0 1.0": "cc0-1.0",
         "in the public domain": "public-domain", "see the Unlicense": "unlicense", "available under MIT": "mit",
-        "redistribute it under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+        "redistribute it under the terms of the GNU Lesser General Public License": "lgpl",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0", "CC BY-SA": "cc-by-sa", "CC BY-NC-ND 3.0": "cc-by-nc-nd-3.0",
+        "license: cc-by-nd-2.0": "cc-by-nd-2.0", "CC BY 4.0": "cc-by,cc-by-4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa-4.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "boost",
+        "Redistribution and use in source and binary forms, with or without modification": "bsd",
         "Er kommt mit dem Zug": "", "with attribution to the author, under a python": "",
     }
     spark.createDataFrame(list(enumerate(want)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
