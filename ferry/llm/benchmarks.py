@@ -4,7 +4,8 @@ A passage can only resemble an item if they share a shingle, so only the surroun
 shingles are looked at. There, every window with as many words as the item gets a fingerprint.
 Fingerprints are cut into blocks, and an index holds each item under all values within one bit of
 each of its blocks; a window within RADIUS bits of an item has a block with one differing bit at
-most, so the index finds all of those. The weighted similarity of the shingles then decides.
+most, so the index finds all of those. The similarity of the shingles then decides. It depends on
+the two texts alone, not on what else the benchmark holds.
 """
 
 from __future__ import annotations
@@ -45,17 +46,21 @@ class Items:
 
     def __init__(self, items: list[tuple[object, str]], similarity: float):
         self.similarity = similarity
-        split = [(key, words_of(text)) for key, text in items]
-        split = [(key, words) for key, words in split if len(words) >= WIDTH]
-        self.keys = [key for key, _ in split]
-        self.sizes = np.array([len(words) for _, words in split])
-        self.bags = [Counter(shingles(words)) for _, words in split]
-        self.words = {w for _, words in split for w in words}
+        same = defaultdict(list)
+        for key, text in items:
+            same[tuple(words_of(text))].append(key)
+        #: The items of each distinct text, and the first of them.
+        self.copies = [keys for words, keys in same.items() if len(words) >= WIDTH]
+        self.keys = [keys[0] for keys in self.copies]
+        split = [list(words) for words in same if len(words) >= WIDTH]
+        self.sizes = np.array([len(words) for words in split])
+        self.bags = [Counter(shingles(words)) for words in split]
+        self.words = {w for words in split for w in words}
         self.holders = defaultdict(list)
         for i, bag in enumerate(self.bags):
             for s in bag:
                 self.holders[s].append(i)
-        self.prints = np.array([self.fingerprints(shingles(words), [0], len(words))[0] for _, words in split], np.uint64)
+        self.prints = np.array([self.fingerprints(shingles(words), [0], len(words))[0] for words in split], np.uint64)
         edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
         self.blocks = [(np.uint64(a), np.uint64((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
         self.index = [defaultdict(set) for _ in self.blocks]
@@ -65,25 +70,20 @@ class Items:
                 for near in (own, *(own ^ 1 << bit for bit in range(int(mask).bit_length()))):
                     table[near].add(i)
 
-    def weight(self, shingle: bytes) -> float:
-        """Shingles that several items share say less about each."""
-        return 1 / max(1, len(self.holders.get(shingle, ())))
-
     def fingerprints(self, every: list[bytes], starts: list[int], size: int) -> np.ndarray:
         """Of the windows of ``size`` words from ``starts`` on, in a text with these shingles."""
         first, count = starts[0], size - WIDTH + 1
         part = every[first:starts[-1] + count]
         hashes = np.array([xxhash.xxh64_intdigest(s) for s in part], "<u8").view(np.uint8).reshape(-1, 8)
-        votes = (np.unpackbits(hashes, axis=1, bitorder="little") * 2.0 - 1) * np.array([self.weight(s) for s in part])[:, None]
+        votes = np.unpackbits(hashes, axis=1, bitorder="little") * 2.0 - 1
         sums = np.concatenate([np.zeros((1, 64)), np.cumsum(votes, axis=0)])
         at = np.array(starts) - first
-        return np.packbits(sums[at + count] - sums[at] > 1e-9, axis=1, bitorder="little").view("<u8")[:, 0]
+        return np.packbits(sums[at + count] - sums[at] > 0, axis=1, bitorder="little").view("<u8")[:, 0]
 
     def alike(self, a: Counter, b: Counter) -> float:
-        """Weighted Jaccard similarity of two bags of shingles."""
-        both = sum(self.weight(s) * min(n, b[s]) for s, n in a.items() if s in b)
-        total = sum(self.weight(s) * n for bag in (a, b) for s, n in bag.items())
-        return both / (total - both)
+        """Jaccard similarity of two bags of shingles."""
+        both = sum(min(n, b[s]) for s, n in a.items() if s in b)
+        return both / (a.total() + b.total() - both)
 
     def shared(self, words: list[bytes]) -> dict[int, set[int]]:
         """Starts of windows that share a shingle with an item of their size, by that size.
@@ -121,14 +121,14 @@ class Items:
                         alike = self.alike(bag, self.bags[i])
                         if alike >= self.similarity and alike > best.get(i, (0,))[0]:
                             best[i] = alike, start, length
-        return [{"item_id": self.keys[i], "similarity": s, "start": a, "words": n} for i, (s, a, n) in sorted(best.items())]
+        return [{"item_id": key, "similarity": s, "start": a, "words": n} for i, (s, a, n) in sorted(best.items()) for key in self.copies[i]]
 
 
 def find_items(df: DataFrame, items: DataFrame, similarity: float = 0.8, text: str = "text") -> DataFrame:
     """Every row of ``df`` with ``leaks``: the benchmark items that its text holds.
 
     ``items`` has ``item_id`` and ``text``. Case of A-Z and ASCII punctuation do not count. Each leak has the item,
-    the weighted similarity of five-word shingles, and the first word and length of the best
+    the similarity of five-word shingles, and the first word and length of the best
     window. Items of fewer than five words are too short to tell and are ignored, as are null
     ones; null texts hold nothing. Items are sent to the executors in parts of ITEM_BYTES, with one
     step over the rows for each part.

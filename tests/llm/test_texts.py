@@ -131,6 +131,16 @@ def test_benchmark_items_equal_a_search_of_all_windows(spark):
     assert len(want) > 50
 
 
+def test_repeated_items_and_templates_do_not_hide_a_near_copy(spark):
+    # Made-up items: one text listed three times, and a fourth that shares most of it.
+    words = [f"w{i}" for i in range(50)]
+    items = [(i, " ".join(words)) for i in (1, 2, 3)] + [(4, " ".join(words[:30] + [f"x{i}" for i in range(20)]))]
+    changed = " ".join([*words[:20], "other", *words[21:]])
+    df = spark.createDataFrame([(1, changed)], "doc_id long, text string")
+    leaks = benchmarks.find_items(df, spark.createDataFrame(items, "item_id long, text string")).first().leaks
+    assert [(leak.item_id, leak.similarity) for leak in leaks] == [(i, 41 / 51) for i in (1, 2, 3)]
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark):
     docs = spark.read.parquet(f"{tables_dir()}/documents.parquet")
     found = corpus_pipeline.run(spark, tables_dir())
