@@ -22,10 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs, width=3, distance=2)
-    first = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id come after all others, so they stay only in groups without any id. Of rows with the same
+    id, the digest of the text decides, and of equal rows any one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    found = simhash.near_duplicates(docs.select(row.alias("row_"), "text"), width=3, distance=2, key="row_")
+    first = found.filter("row_ = component_id").select("row_").distinct()
+    return docs.withColumn("row_", row).join(first, "row_", "left_semi").dropDuplicates(["row_"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -141,6 +141,16 @@ def test_repeated_items_and_templates_do_not_hide_a_near_copy(spark):
     assert [(leak.item_id, leak.similarity) for leak in leaks] == [(i, 41 / 51) for i in (1, 2, 3)]
 
 
+def test_near_duplicates_leave_one_row_of_each_group(spark):
+    # Made-up rows that repeat ids or have none.
+    rows = [(1, "the same row again")] * 5 + [(1, "another text under that id")] + [(None, "the same row again"), (7, "the same row again")]
+    rows += [(None, "clean and without an id")] * 2 + [(None, "a second clean one that has no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert found.columns == docs.columns
+    assert Counter(map(tuple, found.collect())) == Counter({rows[0], rows[5], rows[8], rows[10]})
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark):
     docs = spark.read.parquet(f"{tables_dir()}/documents.parquet")
     found = corpus_pipeline.run(spark, tables_dir())
