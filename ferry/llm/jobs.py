@@ -81,21 +81,23 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License labels of every document, with the places of the plain license phrases.
 
-    ``labels`` leaves out a phrase that is part of another license's name, as "cc by" is of "cc by nc".
+    ``labels`` holds those of all phrases and signatures. ``licenses`` leaves out a phrase that is part of another
+    license's name, as "cc by" is of "cc by nc".
     """
     found = licenses.scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     phrases = F.filter("detections", lambda d: d.phrase)
     other = lambda d: F.exists("detections", lambda e: e.kept & (e.start <= d.start) & (e.end >= d.end)
                                & (F.regexp_replace(e.label, "-[0-9].*", "") != d.label))
-    marks = F.transform(F.filter("detections", lambda d: F.when(d.phrase, ~other(d)).otherwise(d.kept)), lambda d: d.label)
+    labels_of = lambda those: F.transform(F.filter("detections", those), lambda d: d.label)
     surest = F.coalesce(F.array_max(F.transform("detections", lambda d: d.priority + 1)), F.lit(0))
     listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(
         "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
         F.array_min(F.transform(phrases, lambda d: d.start)).alias("first_word"),
         F.array_max(F.transform(phrases, lambda d: d.start)).alias("last_word"),
-        listed(F.transform(phrases, lambda d: d.label)).alias("base_labels"), listed(marks).alias("labels"),
-        F.least(surest / 8, F.lit(1.0)).alias("score"))
+        listed(labels_of(lambda d: d.phrase)).alias("base_labels"), listed(labels_of(lambda d: d.phrase | d.kept)).alias("labels"),
+        F.least(surest / 8, F.lit(1.0)).alias("score"),
+        listed(labels_of(lambda d: F.when(d.phrase, ~other(d)).otherwise(d.kept))).alias("licenses"))
 
 
 def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,7 +141,8 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
 
     Letter case does not count; words are runs of letters, digits and characters outside ASCII. Detections
     have a ``label``, whether a plain ``phrase`` was found, the ``priority``, ``start`` and ``end`` in words, and
-    ``kept``: false where another detection suppresses it. Null and empty texts have no words.
+    ``kept``: false where another detection suppresses it. Null and empty texts have no words. Columns of
+    ``df`` called as a new one are replaced.
     """
     base = without(df, ["n_words", "detections", "words_", "keywords_", "found_"])
     lowered = F.lower(F.coalesce(named(text), F.lit("")))
@@ -157,8 +158,9 @@ def scan(df: DataFrame, text: str = "text") -> DataFrame:
         return F.exists("found_", lambda e: (e.start <= d.start) & (e.end >= d.end) & (
             (e.priority > d.priority) | ((e.priority == d.priority) & (e.end - e.start > d.end - d.start))))
 
-    kept = F.transform("found_", lambda d: d.withField("kept", ~suppressed(d)))
-    return (base.withColumn("words_", words).withColumn("keywords_", F.filter(keywords, lambda k: F.contains(spelled, k)))
-            .withColumn("found_", found)
-            .withColumn("n_words", (count_words(spelled) - 1).cast("long"))
-            .withColumn("detections", F.coalesce(kept, F.array())).drop("words_", "keywords_", "found_"))
+    kept = F.coalesce(F.transform("found_", lambda d: d.withField("kept", ~suppressed(d))), F.array())
+    searched = (base.withColumn("words_", words).withColumn("keywords_", F.filter(keywords, lambda k: F.contains(spelled, k)))
+                .withColumn("found_", found))
+    # Spark copies an expression into each later one that uses it, but not the result of an explode.
+    return searched.select(*[named(c) for c in base.columns], (count_words(spelled) - 1).cast("long").alias("n_words"),
+                           F.explode(F.array(kept)).alias("detections"))

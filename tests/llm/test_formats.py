@@ -121,4 +121,20 @@ def test_names_grants_and_opening_sentences_of_licenses(spark, scratch):
     }
     spark.createDataFrame(list(enumerate(want)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     found = by_id(jobs.license_labels(spark, scratch))
-    assert {text: found[i].labels for i, text in enumerate(want)} == want
+    assert {text: found[i].licenses for i, text in enumerate(want)} == want
+    for i, text in enumerate(want):
+        both = {*want[text].split(","), *phrases(text)[4].split(",")} - {""}
+        assert found[i].labels == ",".join(sorted(both)), text
+    assert found[list(want).index("Licensed under CC BY-NC 4.0")].labels == "cc-by,cc-by-nc-4.0"
+
+
+def test_license_labels_can_be_filtered(spark, scratch):
+    # Made-up texts.
+    texts = [(1, "CC BY-SA 4.0"), (2, "nothing"), (3, None), (4, "")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.license_labels(spark, scratch)
+    assert [tuple(r) for r in found.filter("labels <> ''").select("doc_id", "labels").collect()] == [(1, "cc-by,cc-by-sa-4.0")]
+    clashing = spark.createDataFrame([("GPL", 1, "x", "y")], "text string, n_words int, detections string, found_ string")
+    row = licenses.scan(clashing).first()
+    assert (row.n_words, [d.label for d in row.detections]) == (1, ["gpl"])
+    assert licenses.scan(clashing.limit(0)).count() == 0
