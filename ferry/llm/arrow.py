@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.session import run_folder
+
 BATCH_BYTES = 8 << 20
 
 
@@ -37,6 +39,13 @@ def prepare(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder that all executors share, and read from there."""
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def named(name: str) -> F.Column:
     """The column called exactly ``name``, whatever characters the name holds."""
     return F.col("`" + name.replace("`", "``") + "`")

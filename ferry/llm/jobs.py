@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import benchmarks, bpe, chat, embeddings, language_model, licenses, repeats, simhash, toxicity, urls
+from ferry.llm import benchmarks, bpe, chat, collocations, embeddings, language_model, licenses, repeats, simhash, toxicity, urls
 from ferry.sources.tables import read_table
 
 
@@ -128,3 +128,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", held_out(F.col("doc_id"), 7, 2))
     return language_model.score(docs, ~F.col("held_out"), key="doc_id").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most, with their counts and scores."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), limit=2000, least=100)
