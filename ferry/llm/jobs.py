@@ -9,7 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import benchmarks, bpe, chat, collocations, embeddings, language_model, licenses, repeats, simhash, toxicity, urls
+from ferry.llm import (
+    benchmarks,
+    bpe,
+    chat,
+    collocations,
+    embeddings,
+    language_model,
+    licenses,
+    repeats,
+    resampling,
+    sharding,
+    simhash,
+    toxicity,
+    urls,
+)
 from ferry.sources.tables import read_table
 
 
@@ -133,3 +147,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each language's 2000 phrases whose words belong together most, with their counts and scores."""
     return collocations.collocations(read_table(spark, tables_dir, "documents"), limit=2000, least=100)
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, with the rank of the twentieth that is drawn by it.
+
+    Documents of fewer than 20 words are not drawn.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = resampling.score(docs, read_table(spark, tables_dir, "benchmark")).drop("text")
+    return resampling.draw(scored, 5, F.col("n_words") >= 20).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and checksum of every document, with its place in one of eight shuffled shards of equally many rows."""
+    docs = sharding.into_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), shards=8)
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                       F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACE, BREAK = ord(" "), ord("\n")
+#: ASCII bytes that are neither letters nor digits.
+SYMBOLS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
 def byte_table(spaces: bytes, breaks: bytes) -> bytes:
@@ -29,7 +31,7 @@ def split_words(texts: Sequence[bytes | None], table: bytes) -> tuple[pa.BinaryA
     Line breaks end a piece, and so does the end of a text; a null text is an empty one. Pieces
     are numbered from 0 over all texts: without breaks in the table, a piece is a text.
     """
-    data = np.frombuffer(b"\n".join([t or b"" for t in texts]).translate(table), np.uint8)
+    data = np.frombuffer(b"\n".join([(t or b"").translate(table) for t in texts]), np.uint8)
     breaks = data == BREAK
     inside = ~breaks & (data != SPACE)
     edges = np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0))
