@@ -64,6 +64,15 @@ def latest_change_per_key(changes: DataFrame, key: str, order_by: Sequence[Colum
     return changes.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
+def effective_changes(current: DataFrame, changes: DataFrame, key: str, columns: Sequence[str],
+                      insert_new: bool = False) -> DataFrame:
+    """The changes that ``apply_changes`` would not ignore: with other values, or with ``insert_new`` a new key."""
+    cur = current.select(F.col(key).alias("__key"), *[F.col(f"`{c}`").alias(f"__{c}") for c in columns])
+    joined = changes.join(cur, F.col(key) == F.col("__key"), "left" if insert_new else "inner")
+    differs = values_differ([F.col(f"`{c}`") for c in columns], [F.col(f"`__{c}`") for c in columns])
+    return joined.filter(F.col("__key").isNull() | differs).select(*[F.col(f"`{c}`") for c in changes.columns])
+
+
 def apply_changes(current: DataFrame, changes: DataFrame, key: str, columns: Sequence[str],
                   now: dt.datetime, insert_new: bool = False,
                   created_at: Column | None = None) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from ferry.operators.audit import instant
 from ferry.plans import jobs
+from ferry.plans.migrate import migrate, render_as_text
 from ferry.plans.runs import deliveries
 from ferry.plans.steps import extract_window
-from ferry.plans.target import incremental_migrate
-from ferry.sources import catalog, fs
+from ferry.plans.target import merge_into_table
+from ferry.sources import fs
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -56,13 +57,11 @@ def merge_increment(spark: SparkSession, source: DataFrame, table: str, watermar
                     until: dt.datetime, now: dt.datetime) -> None:
     """Merge the cleaned rows modified since the watermark into ``table``, then advance the watermark.
 
-    The merged target is written beside the old rows before it takes their place, so a failure
-    leaves the table and the watermark as they were, and the run can be repeated. Rows without
-    a change are written back unchanged.
+    The merged rows are written beside the old ones before they take their place, so the run can be repeated after
+    a failure. Slices of the table without a change are not written again.
     """
-    since = watermark.since()
-    merged = incremental_migrate(source, spark.table(table), since, until, now)
-    catalog.replace_rows(merged, table)
+    changed = extract_window(source, watermark.since(), until)
+    merge_into_table(spark, table, migrate(render_as_text(changed)), now)
     watermark.advance(until)
 
 

@@ -19,7 +19,8 @@ from ferry.operators import audit
 from ferry.plans import migrate as mig
 from ferry.plans.checks import target_varchar_limits
 from ferry.plans.steps import LOAD_TIME, WINDOW_SINCE, WINDOW_UNTIL, extract_window
-from ferry.session import use_utc
+from ferry.session import run_folder, use_utc
+from ferry.sources import catalog
 from ferry.sources.tables import read_table
 from ferry.spec import LOAD_COLUMNS, UPDATABLE_COLUMNS
 
@@ -115,14 +116,30 @@ def target_drift_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift(target_rows(spark, tables_dir), read_table(spark, tables_dir, "user_loads"))
 
 
+def latest_requests(changes: DataFrame) -> DataFrame:
+    """The latest change per trimmed key (ties to the greatest change_id)."""
+    keyed = changes.withColumn("id", strip_spaces("id"))
+    return audit.latest_change_per_key(keyed, "id", [F.col("requested_at").desc(), F.col("change_id").desc()])
+
+
 def apply_change_requests(target: DataFrame, changes: DataFrame, now: dt.datetime) -> DataFrame:
-    """Apply the latest change per trimmed key (ties to the greatest change_id) to the target.
+    """Apply the latest change per key to the target.
 
     Unknown keys are ignored; ``last_modified`` moves to ``now`` only on rows whose values change.
     """
-    keyed = changes.withColumn("id", strip_spaces("id"))
-    latest = audit.latest_change_per_key(keyed, "id", [F.col("requested_at").desc(), F.col("change_id").desc()])
-    return audit.apply_changes(target, latest, "id", UPDATABLE_COLUMNS, now)
+    return audit.apply_changes(target, latest_requests(changes), "id", UPDATABLE_COLUMNS, now)
+
+
+def update_table(spark: SparkSession, table: str, changes: DataFrame, now: dt.datetime) -> list[int]:
+    """Apply change requests to the stored target; returns the slices that were written anew.
+
+    Slices without a row whose values really change are left alone, so repeating the requests writes nothing.
+    """
+    asked = latest_requests(changes)
+    real = audit.effective_changes(catalog.table_rows(spark, table), asked, "id", UPDATABLE_COLUMNS)
+    real.write.parquet(folder := run_folder(spark, "changes"))
+    real = spark.read.parquet(folder)
+    return catalog.change_rows(table, real, lambda rows: audit.apply_changes(rows, real, "id", UPDATABLE_COLUMNS, now))
 
 
 def update_target_with_audit(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
@@ -136,6 +153,14 @@ def merge_candidates(target: DataFrame, candidates: DataFrame, now: dt.datetime)
                                created_at=parse_datetime_text("created_at"))
 
 
+def merge_into_table(spark: SparkSession, table: str, candidates: DataFrame, now: dt.datetime) -> list[int]:
+    """Merge candidates into the stored target as ``merge_candidates`` does; returns the slices written anew."""
+    real = audit.effective_changes(catalog.table_rows(spark, table), candidates, "id", UPDATABLE_COLUMNS, insert_new=True)
+    real.write.parquet(folder := run_folder(spark, "changes"))
+    real = spark.read.parquet(folder)
+    return catalog.change_rows(table, real, lambda rows: merge_candidates(rows, real, now))
+
+
 def upsert_staged_into_target(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
     """The target after merging the load's candidates from the standardized layer."""
     return merge_candidates(target_rows(spark, tables_dir), load_staged(spark, tables_dir), now)

@@ -22,6 +22,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile()]
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of the folders directly in ``folder``."""
+    fs, p = _fs(spark, folder)
+    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
     return bool(fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
