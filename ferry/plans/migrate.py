@@ -24,7 +24,7 @@ from ferry.functions.timestamps import (
 from ferry.operators.columns import drop_columns, map_schema, trim_columns
 from ferry.operators.dedup import dedup_by_key, dedup_rows
 from ferry.operators.filters import filter_required
-from ferry.plans.stages import run_stage
+from ferry.plans.stages import Stage, apply_stages, run_stage, run_traced
 from ferry.session import use_utc
 from ferry.sources.tables import read_table
 from ferry.spec import USERS, MigrationSpec
@@ -62,30 +62,44 @@ def version_order(spec: MigrationSpec = USERS):
     return [parse_iso_millis_z(spec.version_column).desc_nulls_last()]
 
 
-def prepare_for_load(std: DataFrame, spec: MigrationSpec = USERS) -> DataFrame:
-    """Trim key and name, rewrite the timestamp, drop rows lacking key or name (all row-local)."""
-    trimmed = run_stage("trim", trim_columns, std, spec.trimmed)
+def load_stages(spec: MigrationSpec = USERS) -> list[Stage]:
+    """From standardized rows to those that lack neither key nor name (all row-local)."""
     ts = spec.reformatted_timestamp
-    formatted = run_stage("format", lambda d: d.withColumn(ts, iso_to_datetime_text(ts)), trimmed)
-    return run_stage("required", filter_required, formatted, spec.required)
+    return [("trim", lambda d: trim_columns(d, spec.trimmed)),
+            ("format", lambda d: d.withColumn(ts, iso_to_datetime_text(ts))),
+            ("required", lambda d: filter_required(d, spec.required))]
+
+
+def latest_stages(spec: MigrationSpec = USERS) -> list[Stage]:
+    """One row per key (newest version, ties by every other column ascending, NULLs last) with the target's columns."""
+    return [("key_dedup", lambda d: dedup_by_key(d, spec.key, version_order(spec))),
+            ("conform", lambda d: d.select(*spec.load_columns))]
+
+
+def migration_stages(spec: MigrationSpec = USERS, strict: bool = False) -> list[Stage]:
+    """All stages from raw rows to those the target receives."""
+    return [("map", lambda d: map_schema(d, spec.mappings, strict)), ("drop", lambda d: drop_columns(d, spec.dropped)),
+            *load_stages(spec), *latest_stages(spec)]
 
 
-def latest_per_key(prepared: DataFrame, spec: MigrationSpec = USERS) -> DataFrame:
-    """One row per key: newest version, ties by every other column ascending, NULLs last."""
-    return run_stage("key_dedup", dedup_by_key, prepared, spec.key, version_order(spec))
+def prepare_for_load(std: DataFrame, spec: MigrationSpec = USERS) -> DataFrame:
+    """Trim key and name, rewrite the timestamp, drop rows lacking key or name."""
+    return apply_stages(std, load_stages(spec))
 
 
 def clean_for_load(std: DataFrame, spec: MigrationSpec = USERS) -> DataFrame:
     """Standardized rows to the rows the target receives."""
-    latest = latest_per_key(prepare_for_load(std, spec), spec)
-    return run_stage("conform", lambda d: d.select(*spec.load_columns), latest)
+    return apply_stages(std, [*load_stages(spec), *latest_stages(spec)])
 
 
 def migrate(raw: DataFrame, spec: MigrationSpec = USERS, strict: bool = False) -> DataFrame:
     """The whole raw-to-target transformation (see the module docstring for the plan shape)."""
-    mapped = run_stage("map", map_schema, raw, spec.mappings, strict)
-    dropped = run_stage("drop", drop_columns, mapped, spec.dropped)
-    return clean_for_load(dropped, spec)
+    return apply_stages(raw, migration_stages(spec, strict))
+
+
+def write_migrated(raw: DataFrame, folder: str, spec: MigrationSpec = USERS, strict: bool = False) -> None:
+    """Migrate raw rows into parquet files in a new ``folder``; an error on the way names the stage."""
+    run_traced(raw, migration_stages(spec, strict), lambda rows: rows.write.parquet(folder))
 
 
 def migrate_users(spark: SparkSession, tables_dir: str) -> DataFrame:

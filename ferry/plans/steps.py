@@ -99,12 +99,6 @@ def quarantine(std: DataFrame) -> tuple[DataFrame, DataFrame]:
     return filters.split_required(formatted, USERS.required)
 
 
-def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the required-field filter removes from the flagship's input, with the reason."""
-    _, quarantined = quarantine(mig.standardize(_raw(spark, tables_dir)))
-    return quarantined
-
-
 def stage_counts(raw: DataFrame) -> DataFrame:
     """Rows after each stage of the migration, from one pass over the distinct rows.
 

@@ -173,3 +173,24 @@ def test_sequence_within_key_matches_a_window_with_a_hot_key(spark):
         for i, (t, v) in enumerate(items):
             prev = items[i - 1][1] if i else None
             assert result[(k, t)] == (i + 1, i > 0, prev), (k, t)
+
+
+def test_rows_with_a_repeated_value_are_marked(spark):
+    rows = [("a", 1)] * 3 + [("b", 1), (None, 2), (None, 3), ("A", None)]
+    df = spark.createDataFrame(rows, "email string, n int")
+    rules = [quality.UniqueRowRule("email"), quality.UniqueRowRule("n"), quality.not_null_rule("email")]
+    found = quality.row_outcomes(df, rules)
+    assert found.columns == ["email", "n", "failed_rules", "passed"]
+    assert sorted((str(r.email), r.failed_rules, r.passed) for r in found.collect()) == [
+        ("A", [], True), ("None", ["not_null:email"], False), ("None", ["not_null:email"], False),
+        *[("a", ["unique:email", "unique:n"], False)] * 3, ("b", ["unique:n"], False)]
+    assert "Window" not in found._jdf.queryExecution().toString()
+
+
+def test_publishing_a_run_again_replaces_its_rows(spark, tmp_path):
+    results = lambda share: spark.createDataFrame([("r", share, share == 1.0)], "rule string, observed double, passed boolean")
+    location = str(tmp_path / "results")
+    for context, share, day in (("a", 1.0, 0), ("a", 0.5, 1), ("b", 1.0, 0), ("a", 0.25, 0), ("a", 0.25, 0)):
+        quality.publish(results(share), context, location, NOW + dt.timedelta(days=day))
+    found = spark.read.parquet(location).select("context", "observed", F.col("evaluated_at") == F.lit(NOW))
+    assert sorted(map(tuple, found.collect())) == [("a", 0.25, True), ("a", 0.5, False), ("b", 1.0, True)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferry.sources import catalog, columnar, delimited, fs, jdbc
+from tests.conftest import duck, tables_dir
 
 # Made-up values for the test: separators, quotes, line breaks, padding and non-Latin text.
 ODD = ["plain", "a,b", 'say "hi"', "line\nbreak", "cr\r\nlf", "  padded  ", "\ttab", "nbsp ", "",
@@ -133,3 +134,15 @@ def test_day_partitioned_text_layer_reads_back_one_day(spark, scratch):
     one = back.filter(F.col("landing_day") == F.lit(dt.date(2024, 1, 2)))
     assert sorted((r.id, r.a) for r in one.collect()) == [("1", ODD[1]), ("2", ODD[2])]
     assert back.count() == 3
+
+
+@pytest.mark.parametrize("column", ["id", "username", "created_date", "last_modified", "age"])
+def test_reader_ranges_hold_equally_many_rows(spark, column):
+    keys = spark.read.parquet(f"{tables_dir()}/user_source.parquet").select(column)
+    edges = [jdbc.sql_value(spark, "jdbc:postgresql:x", e) for e in jdbc.range_edges(keys, 6)]
+    conditions = jdbc.range_conditions(f'"{column}"', edges)
+    counts = ", ".join(f"count(*) FILTER ({c})" for c in conditions)
+    each = duck(f"SELECT {counts} FROM user_source", tables_dir()).iloc[0].tolist()
+    total = keys.count()
+    assert sum(each) == total and max(each) < total / 6 * (1.6 if column != "age" else 3)
+    assert jdbc.range_conditions("k", []) == ["1 = 1"]
