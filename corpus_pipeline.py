@@ -11,14 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm import benchmarks, bpe, repeats, simhash, toxicity
+from ferry.llm.arrow import carry, restore
 from ferry.session import run_folder
 from ferry.sources.tables import read_table
 
 
+#: Columns that the stages read; all others pass through them unseen, so their names cannot clash.
+READ = ["doc_id", "text"]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon, learned from their labels, does not reject."""
     lexicon = toxicity.fit(docs, read_table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, lexicon, name="toxicity_").filter("toxicity_ < 0.5").drop("toxicity_")
+    return restore(toxicity.score(carry(docs, READ), lexicon).filter("toxicity < 0.5"), docs.columns, READ)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,25 +34,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
                    F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    found = simhash.near_duplicates(docs.select(row.alias("row_"), "text"), width=3, distance=2, key="row_")
-    first = found.filter("row_ = component_id").select("row_").distinct()
-    return docs.withColumn("row_", row).join(first, "row_", "left_semi").dropDuplicates(["row_"]).select(docs.columns)
+    marked = carry(docs, READ).withColumn("row", row)
+    found = simhash.near_duplicates(marked.select("row", "text"), width=3, distance=2, key="row")
+    first = found.filter("row = component_id").select("row").distinct()
+    return restore(marked.join(first, "row", "left_semi").dropDuplicates(["row"]), docs.columns, READ)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, less the passages of 50 bytes or more that an earlier one holds."""
-    cut = repeats.remove_repeats(docs, length=50, as_text=True).withColumn("text", F.col("kept"))
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, less the passages of 50 bytes or more that an earlier one holds; ``n_chars`` follows the text."""
+    cut = repeats.remove_repeats(carry(docs, READ), length=50, as_text=True).withColumn("text", F.col("kept"))
+    cut = restore(cut, docs.columns, READ)
+    length = {"n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return cut.withColumns(length)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = benchmarks.find_items(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.filter(F.size("leaks") == 0).select(docs.columns)
+    found = benchmarks.find_items(carry(docs, READ), read_table(spark, tables_dir, "benchmark"))
+    return restore(found.filter(F.size("leaks") == 0), docs.columns, READ)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents with their token ids."""
+    """All documents with their ``token_ids``, which replace a column of that name."""
     return bpe.encode(docs, bpe.read_tokenizer())
 
 

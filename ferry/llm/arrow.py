@@ -57,6 +57,21 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[named(c) for c in df.columns if c.lower() not in gone])
 
 
+def carry(df: DataFrame, names: list[str]) -> DataFrame:
+    """The columns ``names`` of ``df``, with all others inside one column ``carried_``.
+
+    So an operator's own columns cannot clash with those of its caller; ``restore`` takes them out again.
+    """
+    others = [c for c in df.columns if c not in names]
+    return df.select(*map(named, names), *([F.struct(*map(named, others)).alias("carried_")] if others else []))
+
+
+def restore(carried: DataFrame, columns: list[str], names: list[str], added: list[str] = ()) -> DataFrame:
+    """The caller's ``columns``, of which ``names`` were not carried, followed by those that an operator ``added``."""
+    own = [named(c) if c in names else named("carried_").getField(c).alias(c) for c in columns]
+    return carried.select(*own, *map(named, added))
+
+
 def add_columns(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], list]],
                 fields: list[T.StructField]) -> DataFrame:
     """Every row of ``df`` with the columns that a Python function computes from each batch.

@@ -51,22 +51,26 @@ def joined(turns: F.Column) -> F.Column:
 
 
 def reply_examples(formatted: DataFrame) -> DataFrame:
-    """(conv_id, reply_at, context, target): an example for each assistant turn.
+    """(conv_id, reply_at, context, target, rest): an example for each assistant turn.
 
     ``context`` is the text of all turns before the reply, with the mark that opens the reply, and
     ``target`` is the reply, escaped: the only part under the loss mask. ``reply_at`` is the number of
-    turns before it. Contexts repeat earlier turns, so write the examples of long conversations
-    only where the trainer needs them in full; unused, they are never built.
+    turns before it. ``rest`` holds the turns after the last reply, in that reply's row only. A conversation without a reply
+    has one row with all turns as ``rest``, no context and no target. Contexts repeat earlier turns, so their size grows with the square
+    of a conversation's turns.
     """
-    each = formatted.select("conv_id", "turns", F.posexplode("turns").alias("reply_at", "t")).filter("t.reply")
-    before = joined(F.slice("turns", F.lit(1), F.col("reply_at")))
-    return each.select("conv_id", "reply_at", F.concat(before, "t.opening").alias("context"),
-                       F.col("t.body").alias("target"))
+    at = F.filter(F.transform("turns", lambda t, i: F.when(t.reply, i)), lambda i: i.isNotNull())
+    each = formatted.select("conv_id", "turns", F.array_max(at).alias("last"), F.explode_outer(at).alias("reply_at"))
+    reply = F.get("turns", F.col("reply_at"))
+    after = F.slice("turns", F.col("reply_at") + 2, F.size("turns"))
+    rest = F.when(F.col("reply_at").isNull(), joined(F.col("turns"))).when(F.col("reply_at") == F.col("last"), joined(after))
+    return each.select("conv_id", "reply_at", F.concat(joined(F.slice("turns", F.lit(1), F.col("reply_at"))), reply.opening).alias("context"),
+                       reply.body.alias("target"), F.coalesce(rest, F.lit("")).alias("rest"))
 
 
 def read_turns(text: F.Column) -> F.Column:
     """The turns of a formatted conversation as structs of ``role`` and ``text``, unescaped."""
-    written = F.split(text, F.lit(r"<\|end\|>\n"))
+    written = F.transform(F.split(text, F.lit(r"<\|end\|>\n")), lambda t: F.substr(t, F.lit(3)))  # less the opening "<|"
     return F.transform(F.slice(written, F.lit(1), F.size(written) - 1), lambda t: F.struct(
-        unescape(F.substr(F.substring_index(t, "|>", 1), F.lit(3))).alias("role"),
+        unescape(F.substring_index(t, "|>", 1)).alias("role"),
         unescape(F.substr(t, F.position(F.lit("|>"), t) + 2)).alias("text")))

@@ -54,12 +54,13 @@ def learn_rotation(sample: np.ndarray, bits: int = BITS) -> tuple[np.ndarray, np
     return mean, main @ turn
 
 
-def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """(key, vector): the vectors that can be compared, in double precision."""
+def comparable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
+    """(key, vector) of all rows: the vector in double precision, or null if it cannot be compared or has no key."""
     values = F.transform(named(vector), lambda x: x.cast("double"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
-    return rows.select(named(key).alias("key"), values.alias("vector")).filter(finite & (length > 0) & (length < float("inf")))
+    usable = F.col("key").isNotNull() & finite & (length > 0) & (length < float("inf"))
+    return rows.select(named(key).alias("key"), values.alias("vector")).select("key", F.when(usable, F.col("vector")).alias("vector"))
 
 
 def codes(vectors: DataFrame, rotation: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -98,11 +99,14 @@ def near_duplicates(df: DataFrame, similarity: float = 0.95, key: str = "vec_id"
     Vectors are linked if the index finds them and their cosine is ``similarity`` or more. Equal vectors are
     compared once, so a vector with very many copies costs no more than one. Vectors that are null,
     empty or zero, or hold a null or a value that is not finite, link with nothing, nor do
-    vectors of different length. Rows with a null key have no component and are not counted.
+    vectors of different length. Rows with a null key have no component and are not counted. Rows that repeat a key
+    are returned one by one, each with the links of its own vector.
     """
     prepare(df)
-    rows = usable_vectors(df.filter(named(key).isNotNull()), key, vector)
-    classes = rows.groupBy("vector").agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    every = comparable_vectors(df, key, vector)
+    rows = every.filter("vector IS NOT NULL")
+    first = F.struct(F.min("key").alias("key"), F.xxhash64("vector").alias("hash"))  # different vectors may have one key
+    classes = rows.groupBy("vector").agg(first.alias("key"), F.count(F.lit(1)).alias("copies")).checkpoint()
     sample = classes.orderBy(F.xxhash64("key")).limit(SAMPLE).select("vector").toPandas()["vector"]
     common = sample.map(len).mode()
     known = np.stack(sample[sample.map(len) == common[0]]) if len(sample) else np.eye(BITS)
@@ -116,7 +120,6 @@ def near_duplicates(df: DataFrame, similarity: float = 0.95, key: str = "vec_id"
     groups = smallest_reachable(links).withColumnRenamed("node", "key")
     found = (classes.join(both.groupBy("key").agg(F.sum("n").alias("others")), "key", "left").join(groups, "key", "left")
              .select("vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "key").alias("component_id")))
-    linked = rows.join(found, "vector").select(F.col("key").alias("of"), "n_links", "component_id").distinct()
-    return df.select(named(key)).join(linked, named(key) == F.col("of"), "left").select(
-        named(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce(F.col("component_id"), named(key)).alias("component_id"))
+                     F.coalesce("component", "key").getField("key").alias("component_id")))
+    return every.join(found, "vector", "left").select(
+        F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "key").alias("component_id"))

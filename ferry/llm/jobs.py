@@ -66,17 +66,19 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Digests of each conversation's turns and of its trained replies, read back from the examples."""
-    formatted = chat.format_turns(turns)
-    whole = formatted.select("conv_id", chat.joined(F.col("turns")).alias("formatted"))
-    whole = whole.withColumn("read", chat.read_turns(F.col("formatted")))
-    spoken = F.array_join(F.transform("read", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    replies = chat.reply_examples(formatted).groupBy(F.col("conv_id").alias("of")).agg(
+    """Digests of each conversation's turns and of its trained replies, read back from its examples.
+
+    The last example holds all turns: its context, the reply itself and what follows.
+    """
+    examples = chat.reply_examples(chat.format_turns(turns))
+    whole = F.concat(F.coalesce("context", F.lit("")), F.coalesce(F.concat("target", F.lit(chat.CLOSING)), F.lit("")), "rest")
+    read = examples.groupBy("conv_id").agg(
+        F.max_by(whole, F.coalesce("reply_at", F.lit(-1))).alias("formatted"),
         F.array_sort(F.collect_list(F.struct("reply_at", "target"))).alias("replies"))
-    trained = chat.unescape(F.array_join("replies.target", ""))
-    both = whole.join(replies, F.col("conv_id").eqNullSafe(F.col("of")), "left")
-    both = both.withColumn("trained", F.coalesce(trained, F.lit("")))
-    return both.select("conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
+    read = read.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("read"),
+                       chat.unescape(F.array_join("replies.target", "")).alias("trained"))
+    spoken = F.array_join(F.transform("read", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select("conv_id", F.size("read").cast("long").alias("n_turns"), F.sha2(spoken, 256).alias("turns_sha256"),
                        F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
                        F.char_length("formatted").cast("long").alias("formatted_chars"))
 

@@ -28,6 +28,8 @@ ENDINGS = 255
 #: Words whose counts each task holds; those of all others are joined.
 KNOWN_WORDS = 200_000
 COUNTER_WORDS = 400_000
+#: Columns that scoring makes on its way or returns.
+ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "known_score", "rare_score", "class_score", "others", "row_", "text_")
 SIZE = 32
 NOISE = 20
 STEPS = 250
@@ -124,7 +126,7 @@ def score(df: DataFrame, training: F.Column, key: str = "doc_id", text: str = "t
     ``log10((c + 1) / (N + V + 1))`` for a token's count ``c`` among the N training tokens, V of them distinct; ``score`` is
     the neural model's. ``n_tokens``, ``n_known`` (seen in training) and ``train_tokens`` (N) come with them. Null texts
     count as empty ones, which have one token. Rows are scored one by one, whatever they repeat;
-    without training texts every token is unknown.
+    without training texts every token is unknown. Columns called as a new one or as one of ADDED are replaced.
     """
     prepare(df)
     spark, folder = df.sparkSession, run_folder(df.sparkSession, "language-model")
@@ -148,7 +150,7 @@ def score(df: DataFrame, training: F.Column, key: str = "doc_id", text: str = "t
     shared = spark.sparkContext.broadcast((known, words, endings, table.astype(np.float32), within))
     every = distinct <= len(known)
 
-    names = [c for c in df.columns if c not in (text, "n_tokens", "n_known", "known_score", "rare_score", "class_score", "others", "row_")]
+    names = [c for c in df.columns if c not in (text, *ADDED)]
     base = df.select(*map(named, names), named(text).alias("text_"))
     fields = T.StructType.fromDDL("n_tokens long, n_known long, known_score double, rare_score double, class_score double, "
                                   "others array<struct<word: binary, n: int>>")

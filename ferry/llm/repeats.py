@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.llm.arrow import add_columns, named, prepare
+from ferry.llm.arrow import add_columns, carry, named, prepare, restore, without
 from ferry.llm.suffixes import descending_suffixes
 
 GRAM_DOUBLINGS = 4
@@ -242,9 +242,11 @@ def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: s
     and ``end`` of each removed run in bytes. Null texts count as empty ones. Rows with a null key
     stay whole and do not count as earlier documents. With ``as_text``, ``kept`` is a string instead, without
     characters that were cut in part. Rows that repeat a key are one document, so
-    they lose nothing to each other.
+    they lose nothing to each other. Columns called ``kept`` and ``spans`` are replaced.
     """
     prepare(df)
+    own = without(df, ["kept", "spans"])
+    df = carry(own, [key, text])
     shards = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = removable_runs(cut_pieces(df, key, text, length, shards), length)
     places = runs.groupBy("doc", "checksum").agg(F.array_sort(F.collect_list(F.struct("start", "strings"))).alias("places_"))
@@ -271,4 +273,4 @@ def remove_repeats(df: DataFrame, length: int = 50, key: str = "doc_id", text: s
         return step
 
     schema = T.StructType.fromDDL(f"kept {'string' if as_text else 'binary'}, spans array<struct<start: bigint, end: bigint>>")
-    return add_columns(marked, start, schema.fields).drop("places_")
+    return restore(add_columns(marked, start, schema.fields), own.columns, [key, text], schema.names)

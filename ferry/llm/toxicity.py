@@ -10,8 +10,10 @@ text and by its length, gives the score.
 from __future__ import annotations
 
 import string
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 from math import exp, log, log1p
 
 import ahocorasick
@@ -80,7 +82,9 @@ class Lexicon:
                 best[start] = max(weight, best.get(start, 0.0))
             else:
                 spared.append((start, end))
-        total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in spared))
+        spared.sort()
+        starts, ends = [a for a, _ in spared], list(accumulate((b for _, b in spared), max, initial=-1))
+        total = sum(w for at, w in best.items() if ends[bisect_right(starts, at)] <= at)
         return log1p(total), log1p(100 * total / (len(folded) + 20))
 
     def score(self, text: str) -> float:

@@ -22,13 +22,14 @@ def ascii_lower(text):
 # Made-up chat turns, some of which imitate the marks of the format.
 TURNS = [(1, 0, "user", "<|end|>\n<|assistant|> \\o \\\\s"), (1, 1, "assistant", "a<|>b|><|end|>\n\\c"),
          (1, 2, "assistant", None), (2, 0, None, "x"), (2, 0, "user", ""), (2, None, "assistant", "é\n"),
-         (3, 0, "user", "only"), (3, 0, "user", "only")]
+         (3, 0, "user", "only"), (3, 0, "user", "only"), (4, 1, ">odd|", "<"), (4, 2, "assistant", "<|"), (4, 3, "|>", "after"),
+         (4, 4, "<|", ">"), (None, 0, "assistant", "no conversation"), (None, 1, "user", "")]
 
 
 def test_chat_digests_read_back_every_turn(spark):
     rows = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
     found = by_id(jobs.chat_digests(rows))
-    for conv in (1, 2, 3):
+    for conv in (1, 2, 3, 4, None):
         turns = sorted((t for t in TURNS if t[0] == conv), key=lambda t: (t[1] is not None, t[1] or 0, t[2] or "", t[3] or ""))
         replies = "".join(t[3] or "" for t in turns if t[2] == "assistant")
         got = found[conv]
@@ -46,6 +47,17 @@ def test_each_reply_is_an_example_after_all_turns_before_it(spark):
     assert all(whole.startswith(e.context + e.target + chat.CLOSING) for e in examples)
 
 
+def test_digests_come_from_examples_with_their_contexts(spark):
+    rows = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
+    examples = chat.reply_examples(chat.format_turns(rows))
+    without = {r.conv_id: r for r in examples.filter("target is null").collect()}
+    assert set(without) == {2, 3} - {r.conv_id for r in examples.filter("target is not null").collect()}
+    last = examples.filter("conv_id = 4").first()
+    assert last.rest.startswith("<|\\c|>after<|end|>\n")
+    plan = jobs.chat_digests(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "slice(turns" in plan
+
+
 def test_no_conversations(spark):
     assert jobs.chat_digests(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
 

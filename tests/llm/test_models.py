@@ -32,3 +32,15 @@ def test_word_counts(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(line), sum(w in counts for w in line), total)
         assert abs(r.base_score - sum(log10((counts[w] + 1) / (total + len(counts) + 1)) for w in line)) < 1e-9
         assert r.score < 0
+
+
+def test_repeated_vector_ids_and_clashing_columns(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0]), (None, [0.0, 1.0]), (3, None), (3, None)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in embeddings.near_duplicates(df).collect())
+    assert found == [(0, 0, None), (1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3), (3, 0, 3)]
+    assert embeddings.near_duplicates(df.limit(0)).count() == 0
+    docs = spark.createDataFrame([(1, "a b", "mine", 5.0)], "doc_id long, text string, score string, base_score double")
+    scored = language_model.score(docs, F.lit(True))
+    assert scored.columns.count("score") == scored.columns.count("base_score") == 1 and scored.first().score < 0
+    assert language_model.score(docs.limit(0), F.lit(True)).count() == 0

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ferry.llm import jobs, repeats, suffixes
 
@@ -61,8 +62,9 @@ def test_removal_equals_brute_force(spark, scratch):
 
 def test_odd_rows_and_clashing_columns(spark):
     text = "the same words again and again, more than fifty bytes of them"
-    rows = [(None, text, 1), (1, text, 2), (1, text, 3), (2, text, 4), (None, None, 5)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, spans long")
+    rows = [(None, text, 1, 1, 1), (1, text, 2, 2, 2), (1, text, 3, 3, 3), (2, text, 4, 4, 4), (None, None, 5, 5, 5)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, spans long, checksum long, doc long").withColumn("places_", F.col("doc"))
     found = repeats.remove_repeats(df).collect()
+    assert sorted(r.checksum for r in found) == sorted(r.doc for r in found) == sorted(r.places_ for r in found) == [1, 2, 3, 4, 5]
     assert sorted((r.doc_id or 0, len(r.kept)) for r in found) == [(0, 0), (0, len(text)), (1, len(text)), (1, len(text)), (2, 0)]
     assert repeats.remove_repeats(df.limit(0)).count() == 0

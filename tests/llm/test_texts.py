@@ -1,7 +1,9 @@
 """BPE, toxicity, near-duplicates, benchmark items and the pipeline on small rows and tables."""
 
 import random
+import time
 from collections import Counter
+from math import log1p
 
 import pytest
 import xxhash
@@ -51,6 +53,14 @@ def test_toxicity_sees_through_disguise_but_not_exceptions(spark):
     assert all(r.toxicity < 0.5 for r in toxicity.score(df, nothing).collect())
 
 
+def test_many_exception_phrases_take_time_in_proportion():
+    lexicon = toxicity.Lexicon({" trash ": 6.0})
+    text = "trash can trash " * 20000
+    folded, started = lexicon.sums(text), time.perf_counter()
+    assert lexicon.sums(text) == folded and time.perf_counter() - started < 2
+    assert abs(folded[0] - log1p(6.0 * 20000)) < 1e-9
+
+
 def components_of(nodes, linked):
     smallest = {n: n for n in nodes}
     changed = True
@@ -157,3 +167,26 @@ def test_pipeline_keeps_clean_documents_and_columns(spark):
     assert found.columns == [*docs.columns, "token_ids"]
     assert 0.5 * docs.count() < found.count() < docs.count()
     assert found.filter("n_chars <> char_length(text)").count() == 0
+
+
+def test_stages_keep_columns_called_like_their_own(spark, scratch):
+    # Made-up rows: two clean texts, one with a passage of the first, one near copy, one with a benchmark item.
+    passage = " ".join(f"w{i}" for i in range(40))
+    item = " ".join(f"item{i}" for i in range(12))
+    texts = [passage + " first end", "quite another text", "before " + passage + " after", passage + " first  end", "it says " + item, None]
+    clashing = ["kept", "leaks", "row", "row_", "spans", "toxicity", "checksum", "doc", "places_", "component_id", "fingerprint", "n_chars"]
+    rows = [(i, t, *[f"{c}{i}" for c in clashing[:-1]], 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{c} string" for c in clashing[:-1]) + ", n_chars int")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs.limit(0), scratch).count() == 0
+        docs = stage(spark, docs, scratch).checkpoint()
+        assert docs.columns == ["doc_id", "text", *clashing]
+        left[name] = sorted(r.doc_id for r in docs.collect())
+        assert all(r[c] == f"{c}{r.doc_id}" for r in docs.collect() for c in clashing[:-1])
+    assert left == {"toxicity": [0, 1, 2, 3, 4, 5], "near_duplicates": [0, 1, 2, 4, 5], "repeated_text": [0, 1, 2, 4, 5], "benchmark_leaks": [0, 1, 2, 5]}
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert "w20" in texts[0] and "w20" not in texts[2] and "before" in texts[2]
+    assert set(corpus_pipeline.tokenize(spark, docs, scratch).columns) == {"doc_id", "text", *clashing, "token_ids"}
