@@ -1,24 +1,31 @@
 """Log-probabilities of texts from word counts and from a log-bilinear neural model.
 
-Common words are classes of their own; all others share a class with those of the same last
-letters. The model gives the next class from the one before: the product of two learned vectors
-and a bias, trained by noise-contrastive estimation. What it learns from are the counts of all
-neighbouring classes in the training texts. The products of all vectors, normalised, make one
-table of log-probabilities, in which texts are looked up. Within a class of rare words, counts
-decide.
+The model gives the next word from the class of the one before, by the product of two learned
+vectors and a bias. The commonest words are classes of their own; all others share a class with
+those of the same last letters. Training is noise-contrastive estimation in two steps:
+
+1. Counts of neighbouring classes give a vector for each class as context and as next word.
+2. Every word seen LEAST times or more gets a vector of its own as next word, fitted against the
+   contexts that it followed. With those fixed, words are independent of each other, so Spark's
+   tasks share them and the vocabulary grows with the corpus. Rarer words keep the vector of their
+   class, in which counts decide.
+
+Products of all vectors, summed for each context, normalise the log-probabilities.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.llm.arrow import named, prepare
+from ferry.llm.arrow import named, prepare, stored
 from ferry.session import run_folder
 
 #: The token after the last word of each text; no word holds a space.
@@ -28,11 +35,17 @@ ENDINGS = 255
 #: Words whose counts each task holds; those of all others are joined.
 KNOWN_WORDS = 200_000
 COUNTER_WORDS = 400_000
+#: Occurrences from which a word has a vector of its own.
+LEAST = 32
 #: Columns that scoring makes on its way or returns.
-ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "known_score", "rare_score", "class_score", "others", "row_", "text_")
+ADDED = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "known_score", "model_score", "others", "row_", "text_")
 SIZE = 32
 NOISE = 20
 STEPS = 250
+WORD_STEPS = 30
+#: Weight of a word's class, in occurrences, when its own vector is fitted.
+PRIOR = 4
+ROWS = 512
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -71,29 +84,74 @@ class Classes:
         return self.rare.get(word[-2:], self.count - 1) if own is None else own
 
 
-def count_pairs(texts: DataFrame, text: str, words: list[bytes], endings: list[bytes]) -> np.ndarray:
-    """How often each class follows each other one; a text starts after an end."""
+class Vocabulary:
+    """The commonest words with their counts, and the classes of all words.
+
+    A unit is what has a vector as next word: the place of a common word in the list, or -1 less the class.
+    """
+
+    def __init__(self, known: dict[bytes, int], words: list[bytes], endings: list[bytes]):
+        self.classes = Classes(words, endings)
+        self.place = {w: i for i, w in enumerate(known)}
+        self.counts = np.fromiter(known.values(), np.int64, len(known))
+        self.kinds = np.fromiter(map(self.classes, known), np.int64, len(known))
+        places = np.arange(len(known))
+        self.units = np.where((self.counts >= LEAST) & (self.kinds >= len(words)), places, -1 - self.kinds)
+
+    def read(self, line: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's place in the list (-1: not there), class and unit."""
+        places = np.fromiter((self.place.get(w, -1) for w in line), np.int64, len(line))
+        listed = places >= 0
+        kinds, units = np.zeros(len(line), np.int64), np.zeros(len(line), np.int64)
+        kinds[listed], units[listed] = self.kinds[places[listed]], self.units[places[listed]]
+        for i in np.flatnonzero(~listed).tolist():
+            kinds[i] = self.classes(line[i])
+        units[~listed] = -1 - kinds[~listed]
+        return places, kinds, units
+
+
+def count_contexts(texts: DataFrame, text: str, vocabulary: Broadcast) -> DataFrame:
+    """(unit, word, kind, context, n): how often a unit follows each class; a text starts after an end.
+
+    ``word`` is null but for words outside the vocabulary's list; ``kind`` is the class of the unit.
+    """
+    schema = "unit long, word binary, kind int, context int, n long"
+
     def count(batches):
-        classes = Classes(words, endings)
-        total = np.zeros(classes.count ** 2, np.int64)
+        v = vocabulary.value
+        first, size = v.classes(END), v.classes.count
         for batch in batches:
-            line = [classes(END)]
-            for t in batch.column(text).to_pylist():
-                line.extend(map(classes, tokens(t)))
-            line = np.array(line)
-            total += np.bincount(line[:-1] * classes.count + line[1:], minlength=len(total))
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], names=["pair", "n"])
+            line = [w for t in batch.column(text).to_pylist() for w in tokens(t)]
+            places, kinds, units = v.read(line)
+            before = np.concatenate([[first], kinds[:-1]])
+            # END is always a class of its own, so only words can be missing from the list here.
+            other = (places < 0) & (kinds != first)
+            codes, n = np.unique(((units[~other] + size) * size + before[~other]) * size + kinds[~other], return_counts=True)
+            yield rows(codes // size ** 2 - size, None, codes % size, codes // size % size, n)
+            rare = Counter((line[i], int(kinds[i]), int(before[i])) for i in np.flatnonzero(other).tolist())
+            if rare:
+                words, kind, context = zip(*rare)
+                yield rows([-1 - k for k in kind], words, kind, context, list(rare.values()))
+
+    def rows(unit, word, kind, context, n):
+        word = pa.nulls(len(unit), pa.binary()) if word is None else pa.array(word, pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(unit, pa.int64()), word, pa.array(np.asarray(kind), pa.int64()).cast(pa.int32()),
+                                           pa.array(np.asarray(context), pa.int64()).cast(pa.int32()), pa.array(n, pa.int64())],
+                                          names=["unit", "word", "kind", "context", "n"])
 
-    size = Classes(words, endings).count
-    found = texts.select(text).mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(size * size)
-    total[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    return total.reshape(size, size)
+    return texts.select(text).mapInArrow(count, schema).groupBy("unit", "word", "kind", "context").agg(F.sum("n").alias("n"))
 
 
-def train(pairs: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each class after each other one.
+def class_pairs(contexts: DataFrame, size: int) -> np.ndarray:
+    """How often each class follows each other one."""
+    found = contexts.groupBy("context", "kind").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros((size, size))
+    total[found.column("context").to_numpy(), found.column("kind").to_numpy()] = found.column("n").to_numpy()
+    return total
+
+
+def train(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of all classes as context, and as next word less the log of their share, with the bias as last component.
 
     Every step takes the expected gradient of noise-contrastive estimation over all pairs, with NOISE noise
     classes for each, drawn by frequency.
@@ -114,9 +172,146 @@ def train(pairs: np.ndarray) -> np.ndarray:
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             w += rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-9)
-    scores = weights[0] @ weights[1].T + weights[2]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    before = np.column_stack([weights[0], np.ones(n, np.float32)])
+    return before, np.column_stack([weights[1], weights[2] - np.log(noise)]).astype(np.float32)
+
+
+def fit_units(contexts: DataFrame, pairs: np.ndarray, before: np.ndarray, after: np.ndarray) -> DataFrame:
+    """(unit, word, vector): every unit's vector as next word, by noise-contrastive estimation against fixed contexts."""
+    share = (pairs.sum(axis=1) / max(1.0, pairs.sum())).astype(np.float32)
+    shared = contexts.sparkSession.sparkContext.broadcast((share, max(1.0, pairs.sum()), before, after))
+    units = contexts.groupBy("unit", "word", "kind").agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
+
+    def fit(batches):
+        share, total, before, after = shared.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                where, counts = part.column("contexts"), part.column("counts")
+                row = np.repeat(np.arange(part.num_rows), where.value_lengths().to_numpy())
+                real = np.zeros((part.num_rows, len(share)), np.float32)
+                np.add.at(real, (row, where.flatten().to_numpy()), counts.flatten().to_numpy())
+                vectors = fit_vectors(real, share, total, before, after[part.column("kind").to_numpy()])
+                flat = pa.array(vectors.ravel(), pa.float32())
+                offsets = pa.array(np.arange(part.num_rows + 1) * vectors.shape[1], pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column("unit"), part.column("word"), pa.ListArray.from_arrays(offsets, flat)],
+                                                 names=["unit", "word", "vector"])
+
+    return units.mapInArrow(fit, "unit long, word binary, vector array<float>")
+
+
+def fit_vectors(real: np.ndarray, share: np.ndarray, total: float, before: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Next-word vectors of some units from their counts after each context, starting at the vectors of their classes."""
+    n = real.sum(axis=1, keepdims=True)
+    noise = (n + 0.5) / total
+    start = start.copy()
+    start[:, -1:] += np.log(noise)
+    fake, shift = NOISE * noise * total * share, np.log(NOISE * noise)
+    vectors, pull = start.copy(), np.full(start.shape[1], PRIOR, np.float32)
+    pull[-1] = 0
+    mean, square = np.zeros_like(start), np.zeros_like(start)
+    for step in range(1, WORD_STEPS + 1):
+        likely = 1 / (1 + np.exp(-np.clip(vectors @ before.T - shift, -30, 30)))
+        slope = ((real - (real + fake) * likely) @ before - pull * (vectors - start)) / (n + PRIOR)
+        mean += 0.1 * (slope - mean)
+        square += 0.05 * (slope * slope - square)
+        rate = 0.1 * (1 - step / (WORD_STEPS + 1))
+        vectors += rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.95 ** step)) + 1e-4)
+    return vectors.astype(np.float32)
+
+
+def normalisers(units: DataFrame, before: np.ndarray) -> np.ndarray:
+    """For each context, the log of the sum over all units of the exponentials of their scores."""
+    shared = units.sparkSession.sparkContext.broadcast(before)
+
+    def add(batches):
+        total = np.zeros(len(shared.value))
+        for batch in batches:
+            vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
+            for start in range(0, len(vectors), ROWS):
+                total += np.exp((vectors[start:start + ROWS] @ shared.value.T).astype(np.float64)).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["context", "total"])
+
+    sums = units.select("vector").mapInArrow(add, "context long, total double").groupBy("context").agg(F.sum("total").alias("total"))
+    return np.log(sums.orderBy("context").toArrow().column("total").to_numpy())
+
+
+class Model:
+    """What tasks need to score tokens: contexts, their normalisers, and the vectors of classes and listed words."""
+
+    def __init__(self, vocabulary: Vocabulary, before: np.ndarray, norms: np.ndarray, units: pa.Table, within: np.ndarray):
+        self.vocabulary, self.before, self.norms, self.within = vocabulary, before, norms, within
+        places = units.column("unit").to_numpy()
+        self.row = np.zeros(len(vocabulary.counts) + len(before), np.int32)
+        self.row[places + len(before)] = np.arange(len(places))
+        self.vectors = units.column("vector").combine_chunks().flatten().to_numpy().reshape(len(places), -1)
+        self.logs = np.log10(vocabulary.counts + 1.0)
+
+    def score(self, line: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of a text its place in the list, the class before it and its log10-probability.
+
+        A word outside the list counts as never seen.
+        """
+        places, kinds, units = self.vocabulary.read(line)
+        before = np.concatenate([[self.vocabulary.classes(END)], kinds[:-1]])
+        rows, scores = self.row[units + len(self.before)], np.empty(len(line))
+        for start in range(0, len(line), 1 << 16):
+            part = slice(start, start + (1 << 16))
+            scores[part] = np.einsum("ij,ij->i", self.before[before[part]], self.vectors[rows[part]])
+        scores = (scores - self.norms[before]) / np.log(10)
+        rare = units < 0
+        scores[rare] -= self.within[kinds[rare]]
+        counted = rare & (places >= 0) & (kinds >= len(self.vocabulary.classes.own))
+        scores[counted] += self.logs[places[counted]]
+        return places, before, scores
+
+
+@dataclass
+class Learned:
+    """The model for tasks; all word counts; vectors of words outside the model's list; tokens and distinct ones."""
+
+    model: Model
+    counts: DataFrame
+    vectors: DataFrame
+    total: int
+    distinct: int
+
+
+def fit(texts: DataFrame, text: str = "text") -> Learned:
+    """Count the words of ``texts`` and train the model on them; without texts, every word is unknown."""
+    prepare(texts)
+    spark, folder = texts.sparkSession, run_folder(texts.sparkSession, "language-model")
+    count_words(texts, text).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
+    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("n")).first())
+    head = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    known = dict(zip(head.column("word").to_pylist(), head.column("n").to_pylist()))
+    words = [END, *[w for w in list(known)[:COMMON_WORDS] if w != END]]
+    last = F.when(F.octet_length("word") > 1, F.expr("substring(word, -2, 2)")).otherwise(F.col("word"))
+    rare = counts.join(F.broadcast(spark.createDataFrame([(bytearray(w),) for w in words], "word binary")), "word", "left_anti")
+    few = F.col("n") < LEAST
+    rare = rare.groupBy(last.alias("ending")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(few, F.col("n") + 1).otherwise(0)).alias("inside"))
+    inside = rare.agg(F.sum("inside")).first()[0] or 0
+    top = rare.orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()
+    vocabulary = Vocabulary(known, words, [bytes(r.ending) for r in top])
+    size = vocabulary.classes.count
+    # Within a class, a rare word's share is its count and one among all counts and ones; one more is for words never seen.
+    within = np.concatenate([np.zeros(len(words)), np.log10([r.inside + 1 for r in top] + [inside - sum(r.inside for r in top) + 1])])
+
+    count_contexts(texts, text, spark.sparkContext.broadcast(vocabulary)).write.parquet(f"{folder}/contexts")
+    contexts = spark.read.parquet(f"{folder}/contexts")
+    pairs = class_pairs(contexts, size)
+    before, after = train(pairs)
+    own = counts.filter(~few).select("word", F.lit(True).alias("own"))
+    unlisted = contexts.filter("word is not null").join(own, "word", "left").withColumn("word", F.when(F.col("own"), F.col("word"))).drop("own")
+    classes = spark.range(size).selectExpr("-1 - id as unit", "cast(null as binary) as word", "cast(id as int) as kind", "0 as context", "0L as n")
+    fit_units(contexts.filter("word is null").unionByName(unlisted).unionByName(classes), pairs, before, after).write.parquet(f"{folder}/units")
+    units = spark.read.parquet(f"{folder}/units")
+    norms = normalisers(units, before)
+    # At most KNOWN_WORDS and the classes.
+    listed = units.filter("word is null").select("unit", "vector").toArrow()
+    return Learned(Model(vocabulary, before, norms, listed, within), counts, units.filter("word is not null").select("word", "vector"), total, distinct)
 
 
 def score(df: DataFrame, training: F.Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,65 +323,50 @@ def score(df: DataFrame, training: F.Column, key: str = "doc_id", text: str = "t
     count as empty ones, which have one token. Rows are scored one by one, whatever they repeat;
     without training texts every token is unknown. Columns called as a new one or as one of ADDED are replaced.
     """
-    prepare(df)
-    spark, folder = df.sparkSession, run_folder(df.sparkSession, "language-model")
-    learned = df.filter(training)
-    count_words(learned, text).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("n")).first())
-    head = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
-    known = dict(zip(head.column("word").to_pylist(), head.column("n").to_pylist()))
-    words = [END, *[w for w in list(known)[:COMMON_WORDS] if w != END]]
-    last = F.when(F.octet_length("word") > 1, F.expr("substring(word, -2, 2)")).otherwise(F.col("word"))
-    rare = counts.join(F.broadcast(spark.createDataFrame([(bytearray(w),) for w in words], "word binary")), "word", "left_anti")
-    rare = rare.groupBy(last.alias("ending")).agg(F.sum("n").alias("n"), F.count("n").alias("words"))
-    sums = rare.agg(F.sum("n"), F.sum("words")).first()
-    top = rare.orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()
-    endings = [bytes(r.ending) for r in top]
-    table = train(count_pairs(learned, text, words, endings)) / np.log(10)
-    # Within a class of rare words, a word's share is its count and one among all counts and ones.
-    inside = [r.n + r.words + 1 for r in top] + [(sums[0] or 0) - sum(r.n for r in top) + (sums[1] or 0) - sum(r.words for r in top) + 1]
-    within = np.concatenate([np.zeros(len(words)), np.log10(inside)])
-    shared = spark.sparkContext.broadcast((known, words, endings, table.astype(np.float32), within))
-    every = distinct <= len(known)
+    learned = fit(df.filter(training), text)
+    counts, total, distinct = learned.counts, learned.total, learned.distinct
+    spark, before, norms = df.sparkSession, learned.model.before, learned.model.norms
+    shared = spark.sparkContext.broadcast(learned.model)
+    every = distinct <= len(learned.model.logs)
 
     names = [c for c in df.columns if c not in (text, *ADDED)]
     base = df.select(*map(named, names), named(text).alias("text_"))
-    fields = T.StructType.fromDDL("n_tokens long, n_known long, known_score double, rare_score double, class_score double, "
-                                  "others array<struct<word: binary, n: int>>")
+    fields = T.StructType.fromDDL("n_tokens long, n_known long, known_score double, model_score double, "
+                                  "others array<struct<word: binary, context: int, n: int, unseen: double>>")
     schema = T.StructType(base.schema.fields[:-1] + fields.fields)
+    other = pa.struct([("word", pa.binary()), ("context", pa.int32()), ("n", pa.int32()), ("unseen", pa.float64())])
 
     def look_up(batches):
-        known, words, endings, table, within = shared.value
-        classes = Classes(words, endings)
-        logs = {w: np.log10(n + 1) for w, n in known.items()}
-        first = classes(END)
+        model = shared.value
         for batch in batches:
             rows = []
             for t in batch.column("text_").to_pylist():
                 line = tokens(t)
-                kinds = np.fromiter(map(classes, line), np.int64, len(line))
-                values = np.fromiter((logs.get(w, -1.0) for w in line), np.float64, len(line))
-                found = values >= 0
-                others = Counter(line[i] for i in np.flatnonzero(~found).tolist()) if not every else {}
+                places, contexts, scores = model.score(line)
+                found = places >= 0
+                others = Counter((line[i], int(contexts[i]), float(scores[i])) for i in np.flatnonzero(~found).tolist()) if not every else {}
                 rows.append({
-                    "n_tokens": len(line), "n_known": int(found.sum()), "known_score": float(values[found].sum()),
-                    "rare_score": float(values[found & (kinds >= len(words))].sum()),
-                    "class_score": float(table[np.concatenate([[first], kinds[:-1]]), kinds].sum(dtype=np.float64) - within[kinds].sum()),
-                    "others": [{"word": w, "n": n} for w, n in others.items()]})
+                    "n_tokens": len(line), "n_known": int(found.sum()), "known_score": float(model.logs[places[found]].sum()),
+                    "model_score": float(scores.sum()),
+                    "others": [{"word": w, "context": c, "n": n, "unseen": s} for (w, c, s), n in others.items()]})
             new = pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("known_score", pa.float64()), ("rare_score", pa.float64()),
-                ("class_score", pa.float64()), ("others", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())])))]))
+                ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("known_score", pa.float64()), ("model_score", pa.float64()),
+                ("others", pa.list_(other))]))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *new.columns], names=schema.names)
 
-    base.mapInArrow(look_up, schema).withColumn("row_", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored")
-    scored = spark.read.parquet(f"{folder}/scored")
+    scored = stored(base.mapInArrow(look_up, schema).withColumn("row_", F.monotonically_increasing_id()), "scored-texts")
     others = scored.select("row_", F.explode("others").alias("o")).select("row_", "o.*")
-    found = others.join(counts.withColumnRenamed("n", "c"), "word").groupBy("row_").agg(
-        F.sum("n").alias("more"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("more_score"))
-    more = F.coalesce("more_score", F.lit(0.0))
+    table = spark.createDataFrame([(i, b.tolist(), float(z)) for i, (b, z) in enumerate(zip(before, norms))],
+                                  "context int, before array<double>, norm double")
+    product = F.aggregate(F.zip_with("vector", "before", lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+    log_count = F.log10(F.col("c") + 1)
+    better = F.when(F.col("vector").isNull(), log_count).otherwise((product - F.col("norm")) / float(np.log(10)) - F.col("unseen"))
+    found = others.join(counts.withColumnRenamed("n", "c"), "word").join(learned.vectors, "word", "left")
+    found = found.join(F.broadcast(table), "context").groupBy("row_").agg(
+        F.sum("n").alias("more"), F.sum(F.col("n") * log_count).alias("more_known"), F.sum(F.col("n") * better).alias("more_score"))
     return scored.join(found, "row_", "left").select(
         *map(named, names), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("known_score") + more - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
-        (F.col("class_score") + F.col("rare_score") + more).alias("score"))
+        (F.col("known_score") + F.coalesce("more_known", F.lit(0.0))
+         - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
+        (F.col("model_score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
