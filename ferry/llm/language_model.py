@@ -46,6 +46,9 @@ WORD_STEPS = 30
 #: Weight of a word's class, in occurrences, when its own vector is fitted.
 PRIOR = 4
 ROWS = 512
+#: Tokens that a task reads at once, and pairs that it holds before adding them up.
+SLICE = 1 << 16
+PENDING = 1 << 21
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -120,18 +123,35 @@ def count_contexts(texts: DataFrame, text: str, vocabulary: Broadcast) -> DataFr
     def count(batches):
         v = vocabulary.value
         first, size = v.classes(END), v.classes.count
-        for batch in batches:
-            line = [w for t in batch.column(text).to_pylist() for w in tokens(t)]
+        pending, held = [], 0
+        for line in slices(batches):
             places, kinds, units = v.read(line)
-            before = np.concatenate([[first], kinds[:-1]])
+            before, places, kinds, units = kinds[:-1], places[1:], kinds[1:], units[1:]
             # END is always a class of its own, so only words can be missing from the list here.
             other = (places < 0) & (kinds != first)
-            codes, n = np.unique(((units[~other] + size) * size + before[~other]) * size + kinds[~other], return_counts=True)
-            yield rows(codes // size ** 2 - size, None, codes % size, codes // size % size, n)
-            rare = Counter((line[i], int(kinds[i]), int(before[i])) for i in np.flatnonzero(other).tolist())
+            pending.append((((units + size) * size + before) * size + kinds)[~other])
+            held += len(pending[-1])
+            if held > PENDING:
+                yield listed(pending, size)
+                pending, held = [], 0
+            rare = Counter((line[i + 1], int(kinds[i]), int(before[i])) for i in np.flatnonzero(other).tolist())
             if rare:
                 words, kind, context = zip(*rare)
                 yield rows([-1 - k for k in kind], words, kind, context, list(rare.values()))
+        if pending:
+            yield listed(pending, size)
+
+    def slices(batches):
+        """Tokens of all texts in lists of a bounded length, each led by the token before it."""
+        for batch in batches:
+            for t in batch.column(text):
+                line = [END, *tokens(t.as_py())]
+                for start in range(0, len(line) - 1, SLICE):
+                    yield line[start:start + SLICE + 1]
+
+    def listed(pending, size):
+        codes, n = np.unique(np.concatenate(pending), return_counts=True)
+        return rows(codes // size ** 2 - size, None, codes % size, codes // size % size, n)
 
     def rows(unit, word, kind, context, n):
         word = pa.nulls(len(unit), pa.binary()) if word is None else pa.array(word, pa.binary())
@@ -179,7 +199,7 @@ def train(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fit_units(contexts: DataFrame, pairs: np.ndarray, before: np.ndarray, after: np.ndarray) -> DataFrame:
     """(unit, word, vector): every unit's vector as next word, by noise-contrastive estimation against fixed contexts."""
     share = (pairs.sum(axis=1) / max(1.0, pairs.sum())).astype(np.float32)
-    shared = contexts.sparkSession.sparkContext.broadcast((share, max(1.0, pairs.sum()), before, after))
+    shared = contexts.sparkSession.sparkContext.broadcast((share, max(1.0, float(pairs.sum())), before, after))
     units = contexts.groupBy("unit", "word", "kind").agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
 
     def fit(batches):
