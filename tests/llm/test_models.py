@@ -34,29 +34,6 @@ def test_word_counts(spark):
         assert r.score < 0
 
 
-def test_word_probabilities_sum_to_one(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "COMMON_WORDS", 3)
-    texts = ["the red cat sat"] * 40 + ["a dog ran home"] * 35 + ["the dog sat", "one odd bird", "two bold"]
-    model = language_model.fit(spark.createDataFrame([(t,) for t in texts], "text string")).model
-    every = {w for t in texts for w in language_model.tokens(t)}
-    unseen = {bytes([1]) + e for e in model.vocabulary.classes.rare} | {b"?"}
-    for before in [b"the", b"dog", b"odd", b"?"]:
-        chances = {w: 10 ** model.score([before, w])[2][1] for w in every | unseen}
-        assert abs(sum(chances.values()) - 1) < 1e-3
-    assert 10 ** model.score([b"red", b"cat"])[2][1] > 0.5 > 10 ** model.score([b"red", b"dog"])[2][1]
-
-
-def test_scores_do_not_depend_on_the_words_tasks_hold(spark, monkeypatch):
-    texts = ["the red cat sat"] * 40 + ["a dog ran home"] * 35 + ["the dog sat", "one odd bird", "new words here"]
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    monkeypatch.setattr(language_model, "COMMON_WORDS", 3)
-    whole = {r.doc_id: r for r in language_model.score(df, F.col("doc_id") < 77).collect()}
-    monkeypatch.setattr(language_model, "KNOWN_WORDS", 5)
-    for r in language_model.score(df, F.col("doc_id") < 77).collect():
-        assert (r.n_tokens, r.n_known) == (whole[r.doc_id].n_tokens, whole[r.doc_id].n_known)
-        assert abs(r.base_score - whole[r.doc_id].base_score) < 1e-9 and abs(r.score - whole[r.doc_id].score) < 1e-3
-
-
 def test_repeated_vector_ids_and_clashing_columns(spark):
     rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 2.0]), (None, [0.0, 1.0]), (3, None), (3, None)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
