@@ -10,6 +10,7 @@ An increment is never passed to a full reload, which would remove every row outs
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from ferry.operators.audit import instant
 from ferry.plans import jobs
 from ferry.plans.migrate import migrate, render_as_text
-from ferry.plans.runs import deliveries
-from ferry.plans.steps import extract_window
+from ferry.plans.runs import delivered_rows
+from ferry.plans.steps import WINDOW_SINCE, WINDOW_UNTIL, extract_window
 from ferry.plans.target import merge_into_table
+from ferry.session import run_folder, use_utc
 from ferry.sources import fs
+from ferry.sources.tables import read_table
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -53,6 +56,18 @@ def extract_increment(spark: SparkSession, source: DataFrame, raw_folder: str, w
     return path
 
 
+def store_increment(source: DataFrame, folder: str, watermark: Watermark, until: dt.datetime) -> DataFrame:
+    """Store the rows modified since the watermark with their types, then advance it; returns the stored rows.
+
+    Each attempt has a folder of its own below ``folder``, so a run that failed is repeated from the same
+    start and touches nothing that was there before.
+    """
+    path = f"{folder}/{until.astimezone(dt.timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+    extract_window(source, watermark.since(), until).write.parquet(path)
+    watermark.advance(until)
+    return source.sparkSession.read.parquet(path)
+
+
 def merge_increment(spark: SparkSession, source: DataFrame, table: str, watermark: Watermark,
                     until: dt.datetime, now: dt.datetime) -> None:
     """Merge the cleaned rows modified since the watermark into ``table``, then advance the watermark.
@@ -71,7 +86,23 @@ def deliver_runs(runs: DataFrame, source: DataFrame, raw_folder: str) -> DataFra
     A delivery holds all source columns. Deliveries of other runs in the folder stay; one of the
     same run is replaced.
     """
-    delivered = deliveries(runs, source).select("run_id", "id").join(source, "id")
+    delivered = delivered_rows(runs, source)
     writer = delivered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("run_id").parquet(raw_folder)
-    return source.sparkSession.read.parquet(raw_folder)
+    return source.sparkSession.read.schema(delivered.schema).parquet(raw_folder)
+
+
+def incremental_extract_window(spark: SparkSession, tables_dir: str, since: dt.datetime = WINDOW_SINCE,
+                               until: dt.datetime = WINDOW_UNTIL) -> DataFrame:
+    """The stored increment of source rows modified in (since, until], all columns and types unchanged."""
+    use_utc(spark)
+    root = run_folder(spark, "increment")
+    watermark = Watermark(spark, f"{root}/watermark", since)
+    return store_increment(read_table(spark, tables_dir, "user_source"), f"{root}/source", watermark, until)
+
+
+def incremental_extract_by_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one delivery per successful extract run; the source rows that each of them holds."""
+    use_utc(spark)
+    runs, source = (read_table(spark, tables_dir, name) for name in ("extract_runs", "user_source"))
+    return deliver_runs(runs, source, f"{run_folder(spark, 'runs')}/raw").select("run_id", "id", "last_modified")

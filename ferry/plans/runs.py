@@ -28,8 +28,8 @@ def restart_failed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_windows(read_table(spark, tables_dir, "extract_runs"))
 
 
-def deliveries(runs: DataFrame, source: DataFrame, column: str = "last_modified") -> DataFrame:
-    """(run_id, id, last_modified) for every SUCCEEDED run and source row with start < t <= end.
+def delivered_rows(runs: DataFrame, source: DataFrame, column: str = "last_modified") -> DataFrame:
+    """``run_id`` and the source row for every SUCCEEDED run and source row with start < t <= end.
 
     The interval join is an equi-join on calendar day: each run lists the days its window
     touches, each row its own day, and the exact bounds are applied after the join, so no
@@ -37,11 +37,14 @@ def deliveries(runs: DataFrame, source: DataFrame, column: str = "last_modified"
     """
     ok = runs.filter(F.col("status") == SUCCEEDED).select("run_id", "window_start", "window_end")
     days = ok.withColumn("day", F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))))
-    rows = source.filter(F.col(column).isNotNull()).select("id", F.col(column).alias("last_modified"),
-                                                           F.to_date(column).alias("day"))
-    hit = rows.join(days, "day").filter((F.col("last_modified") > F.col("window_start")) &
-                                        (F.col("last_modified") <= F.col("window_end")))
-    return hit.select("run_id", "id", "last_modified")
+    rows = source.filter(F.col(column).isNotNull()).withColumn("day", F.to_date(column))
+    hit = rows.join(days, "day").filter((F.col(column) > F.col("window_start")) & (F.col(column) <= F.col("window_end")))
+    return hit.select("run_id", *source.columns)
+
+
+def deliveries(runs: DataFrame, source: DataFrame, column: str = "last_modified") -> DataFrame:
+    """(run_id, id, last_modified) of the rows that each successful run delivers."""
+    return delivered_rows(runs, source, column).select("run_id", "id", F.col(column).alias("last_modified"))
 
 
 def incremental_extract_by_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

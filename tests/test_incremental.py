@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ferry.plans import incremental, jobs, target
+from ferry.plans import incremental, jobs, steps, target
+from ferry.plans import runs as run_log
 from ferry.sources import catalog
 from ferry.session import run_folder
 from tests.conftest import tables_dir
@@ -71,3 +72,25 @@ def test_deliver_runs_writes_one_folder_per_successful_run(spark):
     out = incremental.deliver_runs(runs, source, run_folder(spark, "runs"))
     assert out.count() == runs.join(source.select("last_modified"), (source.last_modified > runs.window_start) &
                                     (source.last_modified <= runs.window_end)).filter(F.col("status") == "SUCCEEDED").count()
+
+
+def test_stored_increments_keep_types_and_failed_ones_are_repeated(spark):
+    source = spark.read.parquet(f"{tables_dir('sf0.001')}/user_source.parquet")
+    root = run_folder(spark, "stored")
+    mark = incremental.Watermark(spark, f"{root}/watermark", JUNE)
+    with pytest.raises(Exception):
+        incremental.store_increment(source.withColumn("city", F.raise_error(F.lit("lost"))), f"{root}/raw", mark, JULY)
+    assert mark.since() == JUNE
+    stored = incremental.store_increment(source, f"{root}/raw", mark, JULY)
+    expected = source.filter((F.col("last_modified") > F.lit(JUNE)) & (F.col("last_modified") <= F.lit(JULY)))
+    assert stored.dtypes == source.dtypes and stored.count() == expected.count() > 0
+    assert stored.exceptAll(expected).count() == 0 and mark.since() == JULY
+
+
+def test_jobs_that_write_return_the_rows_of_the_plain_plans(spark):
+    folder = tables_dir("sf0.001")
+    for written, plain in ((incremental.incremental_extract_window, steps.incremental_extract_window),
+                           (incremental.incremental_extract_by_runs, run_log.incremental_extract_by_runs)):
+        got, expected = written(spark, folder), plain(spark, folder)
+        assert got.dtypes == expected.dtypes
+        assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
