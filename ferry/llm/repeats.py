@@ -9,13 +9,15 @@ so a text falls into short stretches of one signature each.
 2. Stretches whose signature is marked there are sent to the shard of that signature. A wrong mark
    only adds work.
 3. Each shard sorts the suffixes of its distinct stretches. Where neighbours share ``length`` bytes,
-   all documents but the first one lose theirs.
+   all documents but the first one lose theirs. Copies of a stretch are only places, kept on disk.
 4. The places to remove are gathered by document and cut from its text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+import tempfile
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.llm.arrow import add_columns, carry, named, prepare, restore, without
-from ferry.llm.suffixes import descending_suffixes
+from ferry.llm.suffixes import QUEUE_BYTES, descending_suffixes
 
 GRAM_DOUBLINGS = 4
 GRAM = 1 << GRAM_DOUBLINGS
@@ -173,17 +175,37 @@ def cut_pieces(docs: DataFrame, key: str, text: str, length: int, shards: int) -
     return known.mapInArrow(cut, PIECE)
 
 
-def removable(rows: list[dict], length: int) -> list[np.ndarray]:
-    """(document, checksum, start, strings) of the runs in one shard that an earlier document holds."""
-    places = [np.frombuffer(unpack(r["places"], 32 * r["n"]), np.int64).reshape(4, -1) for r in rows]
-    text = b"".join(unpack(r["text"], int(p[3].sum()) + len(p[3]) * (length - 1)) for r, p in zip(rows, places))
-    docs, sums, starts, counts = np.concatenate(places, axis=1)
-    ends = np.cumsum(counts + length - 1).tolist()
-    known: dict[bytes, int] = {}
-    piece = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends], ends)])
-    first = np.full(len(known), np.iinfo(np.int64).max)
-    np.minimum.at(first, piece, docs)
+class Places:
+    """Where the stretches of a shard stand: (document, checksum, start, strings, number of the text) by blocks.
+
+    Beyond ``memory`` bytes the blocks lie on disk.
+    """
+
+    def __init__(self, memory: int):
+        self.file, self.waiting, self.held = tempfile.SpooledTemporaryFile(memory), [], 0
+
+    def put(self, places: np.ndarray) -> None:
+        self.waiting.append(places)
+        self.held += places.shape[1]
+        if self.held >= BLOCK:
+            self.flush()
+
+    def flush(self) -> None:
+        if self.held:
+            block = np.concatenate(self.waiting, axis=1)
+            self.file.write(np.int64(block.shape[1]).tobytes() + block.tobytes())
+            self.waiting, self.held = [], 0
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        self.flush()
+        self.file.seek(0)
+        while size := self.file.read(8):
+            n = int(np.frombuffer(size, np.int64)[0])
+            yield np.frombuffer(self.file.read(40 * n), np.int64).reshape(5, n)
 
+
+def earliest_documents(known: dict[bytes, int], first: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Segments (text number, start, strings, smallest document with these strings) of the texts in ``known``."""
     sizes = np.array([len(p) for p in known])
     padded = np.frombuffer(b"".join(known) + bytes(length), np.uint8)
     begins = np.cumsum(sizes) - sizes
@@ -203,30 +225,51 @@ def removable(rows: list[dict], length: int) -> list[np.ndarray]:
         earliest[block] = np.repeat(smallest, np.diff(heads, append=len(block)))
         left = block[heads[-1]:]  # equal strings may follow in the next block
 
-    which = np.repeat(np.arange(len(piece)), counts)
-    offset = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-    gone = earliest[begins[piece[which]] + offset] < docs[which]
-    which, offset = which[gone], offset[gone]
-    if not len(which):
-        return [np.array([], np.int64)] * 4
-    heads = np.flatnonzero((np.diff(which, prepend=-1) != 0) | (np.diff(offset, prepend=-2) != 1))
-    at = which[heads]
-    return [docs[at], sums[at], starts[at] + offset[heads], np.diff(heads, append=len(which))]
+    at = np.flatnonzero(valid)
+    heads = np.flatnonzero((np.diff(own[at], prepend=-1) != 0) | (np.diff(earliest[at], prepend=-1) != 0))
+    begin = at[heads]
+    return own[begin], begin - begins[own[begin]], np.diff(heads, append=len(at)), earliest[begin]
+
+
+def removable(rows: Iterable[dict], length: int, memory: int = QUEUE_BYTES) -> Iterator[list[np.ndarray]]:
+    """Blocks of (document, checksum, start, strings): the runs in one shard that an earlier document holds.
+
+    Equal stretches are kept and sorted once, and the places of their copies overflow to disk. So memory
+    follows the number of different stretches, however often a passage is repeated.
+    """
+    known: dict[bytes, int] = {}
+    copies = Places(memory)
+    for r in rows:
+        places = np.frombuffer(unpack(r["places"], 32 * r["n"]), np.int64).reshape(4, -1)
+        ends = np.cumsum(places[3] + length - 1).tolist()
+        text = unpack(r["text"], ends[-1])
+        number = [known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends], ends)]
+        copies.put(np.vstack([places, np.array(number, np.int64)]))
+    first = np.full(len(known), np.iinfo(np.int64).max)
+    for docs, _, _, _, number in copies.blocks():
+        np.minimum.at(first, number, docs)
+
+    owner, offset, strings, earliest = earliest_documents(known, first, length)
+    edges = np.searchsorted(owner, np.arange(len(known) + 1))
+    for docs, sums, starts, _, number in copies.blocks():
+        n = edges[number + 1] - edges[number]
+        which = np.repeat(np.arange(len(number)), n)
+        segment = np.arange(len(which)) + np.repeat(edges[number] - np.cumsum(n) + n, n)
+        gone = earliest[segment] < docs[which]
+        which, segment = which[gone], segment[gone]
+        if len(which):
+            heads = np.flatnonzero((np.diff(which, prepend=-1) != 0) | (np.diff(segment, prepend=-2) != 1))
+            at = which[heads]
+            yield [docs[at], sums[at], starts[at] + offset[segment[heads]], np.add.reduceat(strings[segment], heads)]
 
 
 def removable_runs(pieces: DataFrame, length: int) -> DataFrame:
     """(doc, checksum, start, strings): the runs of strings to remove, shard by shard."""
     def search(batches):
-        current, rows = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["shard"] != current:
-                    if rows:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, removable(rows, length))), names=names)
-                    current, rows = row["shard"], []
-                rows.append(row)
-        if rows:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, removable(rows, length))), names=names)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, shard in itertools.groupby(rows, lambda row: row["shard"]):
+            for block in removable(shard, length):
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, block)), names=names)
 
     names = ["doc", "checksum", "start", "strings"]
     placed = pieces.repartition("shard").sortWithinPartitions("shard")

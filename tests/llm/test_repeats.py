@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -60,6 +61,28 @@ def test_removal_equals_brute_force(spark, scratch):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_memory_stays_level_while_a_passage_is_repeated():
+    passage = b"a passage that very many documents share, of some seventy bytes in all"
+    strings, step = len(passage) - 49, 50_000
+
+    def rows(copies):
+        for a in range(0, copies, step):
+            docs = np.arange(a, a + step)
+            places = np.stack([docs, docs % 7, docs * 0, docs * 0 + strings])
+            yield {"n": step, "places": repeats.pack(places.tobytes()), "text": repeats.pack(passage * step)}
+
+    peaks = []
+    for copies in (600_000, 1_800_000):
+        tracemalloc.start()
+        found = [(int(docs.min()), len(docs), set(starts), set(counts)) for docs, _, starts, counts in
+                 repeats.removable(rows(copies), 50, memory=1)]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert min(f[0] for f in found) == 1 and sum(f[1] for f in found) == copies - 1
+        assert all(f[2:] == ({0}, {strings}) for f in found)
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = "the same words again and again, more than fifty bytes of them"
     rows = [(None, text, 1, 1, 1), (1, text, 2, 2, 2), (1, text, 3, 3, 3), (2, text, 4, 4, 4), (None, None, 5, 5, 5)]
