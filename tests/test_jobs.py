@@ -189,3 +189,24 @@ def test_publish_results_appends_under_context(spark):
     stored = spark.read.parquet(location)
     assert stored.count() == 2 * first
     assert os.path.isdir(location.replace("file:", "") + "/context=raw_layer_quality")
+
+
+def test_near_duplicates_of_every_length_meet_on_few_keys(spark):
+    import random
+    draw = random.Random(5)
+    parts = ["bel", "bri", "fin", "lum", "ola", "ros", "tev", "vin", "å", "🙂", "."]
+    names = ["".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(150)]
+    names += [n + draw.choice(parts) for n in names] + [n[1:] for n in names] + names[:40]
+    rows = [(i, f" {n}{i} ", draw.choice(["A", "B"])) for i, n in enumerate(names)]
+    source = spark.createDataFrame(rows, "id bigint, username string, city string").cache()
+    shingles = {i: {n[k:k + 3] for k in range(len(n) - 2)} for i, n in enumerate(names)}
+    for threshold in (0.5, 0.8, 1.0):
+        alike = {(a, b): len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b]) for a, _, c in rows for b, _, d in rows
+                 if a < b and c == d and shingles[a] and shingles[b]}
+        got = {(r.id_a, r.id_b): r.similarity for r in accounts.near_duplicate_names(source, threshold).collect()}
+        assert got == pytest.approx({pair: s for pair, s in alike.items() if s >= threshold})
+    # 2,000 names that all hold one passage, each with others around it, are not compared pair by pair.
+    many = [(i, "A", "".join(draw.choices(parts[:8], k=2)) + "quax" + "".join(draw.choices(parts[:8], k=3))) for i in range(2000)]
+    keys = accounts._meeting_keys(spark.createDataFrame(many, "name_id bigint, city string, norm string"), 0.8)
+    sizes = [r["count"] for r in keys.groupBy("key").count().collect()]
+    assert sum(n * (n - 1) // 2 for n in sizes) < 2000 * 1999 // 2 / 10
