@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from ferry.plans import accounts, checks, deliveries, history, jobs, migrate, steps, target
 from ferry.plans.stages import StageError
 from ferry.session import run_folder
+from ferry.sources import delimited
 from tests.conftest import tables_dir
 
 NOW = dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)
@@ -210,3 +212,9 @@ def test_near_duplicates_of_every_length_meet_on_few_keys(spark):
     keys = accounts._meeting_keys(spark.createDataFrame(many, "name_id bigint, city string, norm string"), 0.8)
     sizes = [r["count"] for r in keys.groupBy("key").count().collect()]
     assert sum(n * (n - 1) // 2 for n in sizes) < 2000 * 1999 // 2 / 10
+
+
+@pytest.mark.parametrize("job", [deliveries.standardize_raw_layer])
+def test_delivered_file_is_read_in_splits(spark, monkeypatch, job):
+    monkeypatch.setattr(delimited, "csv_scan_named", partial(delimited.csv_scan_named, split_bytes=4000))
+    assert job(spark, tables_dir("sf0.001")).rdd.getNumPartitions() > 1

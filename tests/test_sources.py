@@ -54,6 +54,25 @@ def test_named_delivery_is_one_file_replacing_the_last(spark, scratch):
         assert fh.read().strip() == "id,a,b"
 
 
+def test_named_delivery_is_written_and_read_in_parts(spark, scratch, monkeypatch):
+    joined = []
+    join = delimited._join_files
+    monkeypatch.setattr(delimited, "_join_files", lambda s, parts, to: (joined.extend(parts), join(s, parts, to, 10)))
+    df = _rows(spark).repartition(4)
+    expected = sorted(map(tuple, df.collect()), key=str)
+    delimited.csv_sink_named(df.limit(3), f"{scratch}/named", "users.csv")
+    path = delimited.csv_sink_named(df, f"{scratch}/named", "users.csv")
+    assert len(joined) > 5
+    whole = delimited.csv_scan(spark, path, columns=["id", "a", "b"])
+    assert sorted(map(tuple, whole.collect()), key=str) == expected
+    for size in (7, 40, 1000):
+        back = delimited.csv_scan_named(spark, path, ["id", "a", "b"], split_bytes=size)
+        assert sorted(map(tuple, back.collect()), key=str) == expected
+        assert back.rdd.getNumPartitions() > 1 or size == 1000
+    with pytest.raises(delimited.HeaderMismatchError):
+        delimited.csv_scan_named(spark, path, ["id", "b", "a"])
+
+
 def test_recursive_scan_tags_files_and_adds_no_folder_columns(spark, scratch):
     df = _rows(spark)
     delimited.csv_sink(df.coalesce(1), f"{scratch}/tree/2024/01/02")
