@@ -214,7 +214,7 @@ def test_near_duplicates_of_every_length_meet_on_few_keys(spark):
     assert sum(n * (n - 1) // 2 for n in sizes) < 2000 * 1999 // 2 / 10
 
 
-@pytest.mark.parametrize("job", [deliveries.standardize_raw_layer, deliveries.extract_source_to_raw])
+@pytest.mark.parametrize("job", [deliveries.standardize_raw_layer, deliveries.extract_source_to_raw, deliveries.csv_sink_named_file])
 def test_delivered_file_is_read_in_splits(spark, monkeypatch, job):
     monkeypatch.setattr(delimited, "csv_scan_named", partial(delimited.csv_scan_named, split_bytes=4000))
     assert job(spark, tables_dir("sf0.001")).rdd.getNumPartitions() > 1
