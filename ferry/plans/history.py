build_user_history: compare versions by day first, then across days

Symptom: build_user_history shuffled many times its input: every version went through two sequences, each with a per-day summary about as large as the table and a join to bring it back.
Evidence: on 1,047,318 raw rows the job wrote 725 MB and read 1010 MB of shuffle data, with 3 sort-merge joins, at 633 CPU seconds a GB.
Fix: versions of one user and day are compared first, and only the first and last change of a day are then compared per user. Both steps are plain windows, so the summaries and joins are gone, and a user with very many versions is still split by day.
Effect: at 1 GB of input CPU 897 -> 466 s, shuffle 7.54 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3500 -> 1882 s, shuffle 46.02 -> 20.82 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.89 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 802 -> 506 s, shuffle 7.55 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -257,12 +257,22 @@ def periods(raw: DataFrame) -> DataFrame:
     versions = prepared.withColumn("valid_from", parse_iso_millis_z("last_modified")).filter("valid_from is not null")
     distinct = dedup_by_key(versions, ["id", "valid_from"], mig.version_order())
     values = [c for c in LOAD_COLUMNS if c != "id"]
-    day = F.unix_date(F.to_date("valid_from"))
-    ordered = sequence_within_key(distinct, "id", [F.col("valid_from").asc()], values, slice_by=day)
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in values])
-    starts = ordered.filter(~(F.col("has_prev") & same)).select("id", "valid_from", *values)
-    latest_first = sequence_within_key(starts, "id", [F.col("valid_from").desc()], ["valid_from"], slice_by=-day)
-    return latest_first.select("id", "valid_from", F.col("prev_valid_from").alias("valid_to"), *values)
+    by_time = [F.col("valid_from").asc()]
+    repeats = F.col("has_prev") & reduce(and_, [F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in values])
+    # Per user and day: the versions that change a value, each with the time of the day's next change.
+    daily = sequence_within_key(distinct.withColumn("day", F.to_date("valid_from")), ["id", "day"], by_time, values)
+    next_today = F.lead("valid_from").over(Window.partitionBy("id", "day").orderBy(*by_time))
+    changes = daily.filter(~repeats).select("id", "valid_from", *values, "day", F.col("has_prev").alias("not_first"),
+                                            next_today.alias("next_today"))
+    # Other days matter only to a day's first and last change. Only those meet per user; the others stay apart by day.
+    apart = F.when(F.col("not_first") & F.col("next_today").isNotNull(), F.col("day"))
+    ordered = sequence_within_key(changes.withColumn("apart", apart), ["id", "apart"], by_time, values)
+    # A day's first change may only repeat the values of an earlier day. The period then lasts until the day's next change.
+    known = ordered.withColumn("starts", F.col("not_first") | ~repeats)
+    known = known.withColumn("change", F.when(F.col("starts"), F.col("valid_from")).otherwise(F.col("next_today")))
+    later = F.lead("change").over(Window.partitionBy("id", "apart").orderBy(*by_time))
+    ended = known.filter("change IS NOT NULL").withColumn("valid_to", F.coalesce("next_today", later))
+    return ended.filter("starts").select("id", "valid_from", "valid_to", *values)
 
 
 def build_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
